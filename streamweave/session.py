@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,16 +44,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, from `spark.checkpoint.dir`.
 
     Streaming checkpoints, state and written tables must live where every node can
-    read them, so a job refuses to run without this setting rather than guess a
-    machine-local folder.
+    read them, so on a cluster a job refuses to run without this setting rather than
+    guess a machine-local folder. Only a local-mode session, whose one machine is the
+    whole cluster, gets a fresh temporary folder when the setting is absent.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    directory = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at storage that all nodes share"
-        )
+        if not context.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at storage that all nodes share"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="streamweave-"))
+        directory = context.getCheckpointDir()
     return directory.rstrip("/")
 
 
