@@ -93,8 +93,14 @@ def enriched(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def enrich_messages(messages: DataFrame) -> DataFrame:
-    """Messages (one row per position) to enriched transactions."""
+def enrich_messages(messages: DataFrame, min_amount: int | None = None) -> DataFrame:
+    """Messages (one row per position) to enriched transactions.
+
+    With `min_amount`, only transactions of at least that amount are joined; the
+    filter runs before the join, so small transactions never enter join state.
+    """
     profiles = profile_rows(messages).where(F.col("uuid").isNotNull())
     transactions = transaction_rows(messages).where(F.col("profile_uuid").isNotNull())
+    if min_amount is not None:
+        transactions = transactions.where(F.col("amount") >= F.lit(min_amount))
     return enriched(profiles, transactions)

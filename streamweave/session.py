@@ -29,7 +29,7 @@ def build_session(master: str | None = None, app_name: str = "streamweave", **co
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**JOB_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
