@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # The name rule runs on executors; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,7 +23,7 @@ def _clean_name(name: str | None) -> str | None:
     return collapsed or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def name_norm(names: pd.Series) -> pd.Series:
     """Unicode NFC, trimmed, each run of white space (line breaks too) as one space; NULL if empty.
 
