@@ -60,8 +60,13 @@ def classified(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def once_per_position(rows: DataFrame) -> DataFrame:
-    """Keep one row per (partition, offset): a landed copy repeats a message exactly."""
-    return rows.dropDuplicates(POSITION)
+    """Keep one row per (partition, offset): a landed copy repeats a message exactly.
+
+    Every column here is the position or derived from the message itself, so copies
+    are equal rows and `distinct` keeps exactly one per position. Grouping by all
+    columns plans as a hash aggregate (no sort, no per-column `first`).
+    """
+    return rows.distinct()
 
 
 def join_profiles(

@@ -75,3 +75,13 @@ def rebuild_keyed_from_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table recovered from the append table: one row per non-NULL transaction id."""
     use_utc(spark)
     return keyed_rows(read_table(spark, data_dir, "append_store"))
+
+
+# The same result stated in SQL (DuckDB dialect) over the append table.
+APPEND_STORE_DUPLICATES_SQL = """
+SELECT full_name, email, phone, address, transaction_id, amount, transaction_date, transaction_type,
+       count(*) AS copies
+FROM append_store
+GROUP BY full_name, email, phone, address, transaction_id, amount, transaction_date, transaction_type
+HAVING count(*) >= 2
+"""

@@ -21,12 +21,12 @@ POSITION = ["topic", "partition", "offset"]
 def feed_messages(feed: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Messages of one topic (all topics if None), each position once.
 
-    The topic filter reaches the Parquet scan. The copies of a position are equal,
-    so any one of them stands for the message.
+    The topic filter reaches the Parquet scan. The copies of a position are equal
+    rows, so `distinct` keeps one per position, planned as a hash aggregate.
     """
     if topic is not None:
         feed = feed.where(F.col("topic") == F.lit(topic))
-    return feed.dropDuplicates(POSITION)
+    return feed.distinct()
 
 
 def read_feed(spark: SparkSession, path: str, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
