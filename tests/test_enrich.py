@@ -85,3 +85,36 @@ def test_keep_orphans_keeps_every_transaction(spark, scratch_dir):
     folder = write_feed(spark, rows, scratch_dir)
     got = {r.transaction_id: r.profile_found for r in enrich.enrich_keep_orphans(spark, folder).collect()}
     assert got == {"t1": True, "t2": False, "t3": False}
+
+
+def _python_kind(value):
+    if value is None or value == b"":
+        return "invalid"
+    try:
+        doc = json.loads(value.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "invalid"
+    if not isinstance(doc, dict):
+        return "invalid"
+    if "profile_uuid" in doc:
+        return "transaction"
+    return "profile" if "uuid" in doc else "other"
+
+
+def test_kinds_and_amounts_on_odd_tables_match_python(spark, data_root):
+    from streamweave.plans import feed
+
+    odd = os.path.join(data_root, "odd")
+    table = pq.read_table(os.path.join(odd, "feed_messages.parquet")).to_pylist()
+    positions = {(r["partition"], r["offset"]): r["value"] for r in table if r["topic"] == "acct_activity"}
+    kinds = {(r.partition, r.offset): r.kind for r in feed.route_by_key(spark, odd).collect()}
+    assert kinds == {k: _python_kind(v) for k, v in positions.items()}
+    for r in feed.parse_transactions(spark, odd).collect():
+        try:
+            doc = json.loads(positions[(r.partition, r.offset)].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if isinstance(doc, dict):
+            amount = doc.get("amount")
+            expected = amount if type(amount) is int and -(2**31) <= amount < 2**31 else None
+            assert r.amount == expected
