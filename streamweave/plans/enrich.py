@@ -8,6 +8,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from streamweave.functions.payload import format_timestamp, to_json_object
 from streamweave.operators.records import enriched, join_profiles
+from streamweave.operators.sketches import heavy_hitters
+from streamweave.operators.skew import salted_inner_join
 from streamweave.plans import inputs
 from streamweave.schemas import CONTACT_FIELDS, ENRICHED_FIELDS, ENRICHED_SCHEMA, TRANSACTION_FIELDS
 from streamweave.session import new_work_dir
@@ -21,15 +23,26 @@ def _sides(spark: SparkSession, data_dir: str, keep: list[str] | None = None):
     return profiles, transactions
 
 
-def enrich_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_feed_batch(spark: SparkSession, data_dir: str, hot_share: float | None = None,
+                      salts: int = 32) -> DataFrame:
     """Every transaction row paired with every profile row of its owner, eight columns.
 
     Parsing and routing are narrow; each side is shuffled once to drop repeated
     positions and once by the owner id for the join, where adaptive execution
-    splits a dominant owner's partition across tasks.
+    splits a dominant owner's partition across tasks. With `hot_share`, owners
+    holding more than that share of transactions are found first (one bounded-memory
+    pass) and their rows are salted over `salts` tasks instead.
     """
     profiles, transactions = _sides(spark, data_dir)
-    return enriched(profiles, transactions.where(F.col("profile_uuid").isNotNull()))
+    transactions = transactions.where(F.col("profile_uuid").isNotNull())
+    if hot_share is None:
+        return enriched(profiles, transactions)
+    hot = heavy_hitters(transactions, "profile_uuid", hot_share)
+    joined = salted_inner_join(
+        transactions.select(*TRANSACTION_FIELDS), "profile_uuid",
+        profiles.select("uuid", *CONTACT_FIELDS), "uuid", hot, salts,
+    )
+    return joined.select(*ENRICHED_FIELDS)
 
 
 def enrich_keep_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

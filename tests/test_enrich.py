@@ -118,3 +118,11 @@ def test_kinds_and_amounts_on_odd_tables_match_python(spark, data_root):
             amount = doc.get("amount")
             expected = amount if type(amount) is int and -(2**31) <= amount < 2**31 else None
             assert r.amount == expected
+
+
+def test_salted_join_equals_plain_join(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    plain = enrich.enrich_feed_batch(spark, odd)
+    salted = enrich.enrich_feed_batch(spark, odd, hot_share=0.01, salts=4)
+    assert salted.columns == plain.columns
+    assert bag(salted) == bag(plain)
