@@ -85,3 +85,30 @@ FROM append_store
 GROUP BY full_name, email, phone, address, transaction_id, amount, transaction_date, transaction_type
 HAVING count(*) >= 2
 """
+
+# The store reconciliation stated in SQL (DuckDB dialect) over both tables.
+RECONCILE_STORES_SQL = """
+WITH a AS (
+  SELECT full_name, email, phone, address, transaction_id, amount,
+         date_trunc('millisecond', transaction_date) AS transaction_date, transaction_type
+  FROM append_store WHERE transaction_id IS NOT NULL),
+per_id AS (
+  SELECT a.transaction_id, count(*) AS append_rows,
+         bool_or(NOT (a.full_name IS NOT DISTINCT FROM k.full_name AND a.email IS NOT DISTINCT FROM k.email
+                  AND a.phone IS NOT DISTINCT FROM k.phone AND a.address IS NOT DISTINCT FROM k.address
+                  AND a.amount IS NOT DISTINCT FROM k.amount
+                  AND a.transaction_date IS NOT DISTINCT FROM k.transaction_date
+                  AND a.transaction_type IS NOT DISTINCT FROM k.transaction_type)) AS differs
+  FROM a LEFT JOIN keyed_store k ON a.transaction_id = k.transaction_id
+  GROUP BY a.transaction_id)
+SELECT coalesce(per_id.transaction_id, k.transaction_id) AS transaction_id,
+       coalesce(per_id.append_rows, 0) AS append_rows,
+       k.transaction_id IS NOT NULL AS in_keyed,
+       CASE WHEN k.transaction_id IS NULL THEN 'append_only'
+            WHEN per_id.transaction_id IS NULL THEN 'keyed_only'
+            WHEN per_id.differs THEN 'both_differ'
+            ELSE 'both_equal' END AS status
+FROM per_id FULL JOIN keyed_store k ON per_id.transaction_id = k.transaction_id
+UNION ALL
+SELECT NULL, count(*), false, 'no_key' FROM append_store WHERE transaction_id IS NULL HAVING count(*) > 0
+"""
