@@ -1,4 +1,4 @@
-"""Connected components of a graph given as (node, link) memberships."""
+"""Connected components of a graph, given as edges or as (node, link) memberships."""
 
 from __future__ import annotations
 
@@ -6,32 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _stars(edges: DataFrame, centre: DataFrame) -> DataFrame:
+    """Hang every neighbour of `u` on the least node known around `u`.
+
+    The centres are checkpointed first: both join sides are then plain shuffles, so
+    adaptive execution can split the partition of a node that very many others touch.
+    """
+    return edges.join(centre.checkpoint(), "u")
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of `edges`, which has columns `a` and `b`.
+
+    The component is the least node reachable. Alternates two steps until nothing
+    changes: every node hangs its greater neighbours on the least node around it, then
+    its lesser ones. Paths shorten geometrically, so a long chain takes few rounds.
+    Edges with a null end and self-loops of otherwise unknown nodes are ignored.
+    """
+    up = F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
+    edges = edges.where("a <> b").select(*up).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = _stars(both, least).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = large.checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = _stars(large, least).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        fresh = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if fresh == state:
+            break
+        state = fresh
+    roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
     `nodes` has column `node`; `links` has (`node`, `link`): nodes sharing a link
-    value are connected. Each round a link takes the least label of its nodes and a
-    node the least label of its links (plus its own); rounds repeat until no label
-    changes, so links are followed to any depth. Both steps are aggregations, which
-    combine map-side, so a link shared by very many nodes never gathers them in one
-    task. Each round's labels are checkpointed to keep the lineage short.
+    value are connected. Every node of a link is tied to the link's least node, found
+    by an aggregation that combines map-side, and the ties are followed to any depth.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    memberships = links.select("node", "link").distinct()
-    for _ in range(max_rounds):
-        link_labels = memberships.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        offered = memberships.join(link_labels, "link").select("node", "label")
-        fresh = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = fresh.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        done = changed.isEmpty()
-        labels = fresh
-        if done:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    memberships = links.select("node", "link").where("node is not null and link is not null").distinct().checkpoint()
+    least = memberships.groupBy("link").agg(F.min("node").alias("b")).checkpoint()
+    ties = memberships.join(least, "link").select(F.col("node").alias("a"), "b")
+    found = edge_components(ties).withColumnRenamed("component", "label")
+    return (
+        nodes.select("node").distinct().join(found, "node", "left")
+        .select("node", F.coalesce("label", "node").alias("label"))
+    )
