@@ -15,9 +15,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 << 1
     """
     held: list[pa.RecordBatch] = []
     count = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (whole.slice(at, rows) for whole in batches for at in range(0, whole.num_rows, rows)):
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         if count + len(keys) >= rows:
             if held and held[-1].column(key)[-1].as_py() != keys[0]:

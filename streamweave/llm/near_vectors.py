@@ -129,7 +129,7 @@ def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
         "home", "node", "copies", "vector")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block", 1):
+        for table in whole_groups(batches, "block", 4096):
             keys = table["block"].to_numpy()
             heads = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
             for start, stop in zip(heads, [*heads[1:], len(keys)], strict=True):

@@ -21,10 +21,10 @@ from tokenizers import Tokenizer
 
 from streamweave.llm.batches import whole_groups
 from streamweave.llm.storage import stored
-from streamweave.llm.texts import SLICE_BYTES
 
 GROUP_PIECES = 8192
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 150_000
+_SLICE_BYTES = 1 << 20
 
 
 class WordTokens:
@@ -46,10 +46,17 @@ class WordTokens:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > _KEPT_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
-        parts = [self.known[w] for w in distinct]
+        known = self.known
+        new = [w for w in distinct if w not in known]
+        # Case and a full stop or comma after letters don't change how the rest is split.
+        stems = [w[:-1] if w[-1:] in (".", ",") and w[:-1].isalpha() else w for w in new]
+        stems = [w.lower() if w.isascii() and w.isalpha() else w for w in stems]
+        unseen = [w for w in dict.fromkeys([*stems, ".", ","]) if w not in known]
+        for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, np.uint32).tobytes()
+        for word, stem in zip(new, stems, strict=True):
+            known[word] = known[stem] if len(word) == len(stem) else known[stem] + known[word[-1]]
+        parts = [known[w] for w in distinct]
         flat = np.frombuffer(b"".join(parts), np.uint32)
         sizes = np.array([len(p) for p in parts], np.int64) // 4
         heads = np.cumsum(sizes) - sizes
@@ -71,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: st
             until = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
             start = 0
             while start < len(texts):
-                limit = (until[start - 1] if start else 0) + SLICE_BYTES
+                limit = (until[start - 1] if start else 0) + _SLICE_BYTES
                 stop = max(start + 1, int(np.searchsorted(until, limit, "right")))
                 ids, ends = tokens(texts.slice(start, stop - start))
                 rows, begun = [], 0
@@ -125,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "group", 1):
+        for table in whole_groups(batches, "group", 4096):
             group, size = table["group"].to_numpy(), table["length"].to_numpy()
             sequence, offset = np.empty(len(size), np.int64), np.empty(len(size), np.int64)
             heads = np.flatnonzero(np.diff(group, prepend=-1))

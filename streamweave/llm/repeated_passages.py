@@ -6,8 +6,9 @@ Sections alike throughout are repeats as they stand. Only where an anchor occurs
 unlike surroundings are the sections' bytes brought together, by anchor; there the
 suffixes are sorted and those with `least` bytes in common with a neighbour are repeats.
 
-An anchor with very many such sections would gather them in one task; their windows are
-counted one by one instead, by hash.
+An anchor with very many such sections would gather them in one task. Their windows are
+dealt on instead, 32 at a time, by the bytes that these have in common, and where such
+parts are unlike too, windows are counted one by one, all by hash.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from streamweave.llm.suffixes import common_prefixes, suffix_order
 from streamweave.llm.texts import PrefixHash, mix, text_slices
 
 ANCHOR_BYTES = 32
-SORTED_SECTIONS = 2048
+SORTED_SECTIONS = 512
+PART_WINDOWS = 32
+_SLICE_BYTES = 1 << 18
 
 
 def _window_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -46,7 +49,7 @@ def _sections(least: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = batch.column(0).to_numpy()
-            for start, _, data, offsets in text_slices(batch.column(1)):
+            for start, _, data, offsets in text_slices(batch.column(1), _SLICE_BYTES):
                 if len(data) < least:
                     continue
                 hashes = PrefixHash(data)
@@ -67,38 +70,49 @@ def _sections(least: int):
                 whole = mix(hashes.of(low, high + least) + (anchor - low).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(marks[start + row]), pa.array(low - offsets[row], pa.int32()), pa.array(high - offsets[row], pa.int32()),
-                    pa.array(grams[anchor].view(np.int64)), pa.array(whole.view(np.int64))], ["mark", "low", "high", "anchor", "whole"])
+                    pa.array(anchor - low, pa.int32()),
+                    pa.array(grams[anchor].view(np.int64)), pa.array(whole.view(np.int64))], ["mark", "low", "high", "shift", "anchor", "whole"])
 
     return read
 
 
 def _section_bytes(least: int):
-    """The bytes of the listed sections, or for those of crowded anchors the hash of each window."""
+    """The bytes of the listed sections, or for those of crowded anchors the hashes of windows in parts."""
+
+    def parts(hashes: PrefixHash, low: int, high: int, anchor: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        windows = hashes.of(np.arange(low, high + 1), np.arange(low, high + 1) + least).view(np.int64)
+        for part in range((anchor - high) // PART_WINDOWS, (anchor - low) // PART_WINDOWS + 1):
+            last, first = anchor - part * PART_WINDOWS, anchor - (part + 1) * PART_WINDOWS + 1
+            start, stop = max(low, first), min(high, last)
+            shared, whole = hashes.of(np.array([last, start]), np.array([first + least, stop + least]))
+            key = mix(np.array([int(shared) + part & (1 << 64) - 1, int(whole) + start - first & (1 << 64) - 1], np.uint64)).view(np.int64)
+            yield key[0], key[1], start, windows[start - low : stop + 1 - low]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             listed = batch.column(2)
             counts = listed.value_lengths().to_numpy()
             flat = listed.flatten()
-            low, high, anchor, crowded = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+            low, high, shift, anchor, crowded = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(5))
             ends = np.cumsum(counts)
             marks = batch.column(0).to_numpy()
-            for start, stop, data, offsets in text_slices(batch.column(1)):
+            for start, stop, data, offsets in text_slices(batch.column(1), _SLICE_BYTES):
                 hashes = None
                 rows = []
                 for i in range(start, stop):
                     base = offsets[i - start]
                     for j in range(ends[i] - counts[i], ends[i]):
                         if not crowded[j]:
-                            rows.append((anchor[j], marks[i], low[j], data[base + low[j] : base + high[j] + least].tobytes()))
+                            text = data[base + low[j] : base + high[j] + least].tobytes()
+                            rows.append((anchor[j], marks[i], low[j], text, None, None))
                             continue
                         hashes = hashes or PrefixHash(data)
-                        at = base + np.arange(low[j], high[j] + 1)
-                        rows += [(h, marks[i], s, None) for h, s in zip(hashes.of(at, at + least).view(np.int64), at - base, strict=True)]
+                        rows += [(shared, marks[i], begin - base, None, whole, windows) for shared, whole, begin, windows in
+                                 parts(hashes, int(base + low[j]), int(base + high[j]), int(base + low[j] + shift[j]))]
                 if rows:
-                    group, mark, begin, text = zip(*rows, strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.array(group)), pa.array(np.array(mark)), pa.array(np.array(begin), pa.int32()),
-                                                      pa.array(text, pa.binary())], ["anchor", "mark", "low", "bytes"])
+                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                                     ["anchor", "mark", "low", "bytes", "whole", "windows"])
 
     return read
 
@@ -107,7 +121,7 @@ def _repeated_windows(least: int):
     """(mark, start, stop) of the bytes covered by repeated windows of each section."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", 1500):
+        for table in whole_groups(batches, "anchor", SORTED_SECTIONS):
             texts = table["bytes"].to_pylist()
             sizes = np.array([len(t) for t in texts])
             data = np.frombuffer(b"".join(texts), np.uint8)
@@ -170,25 +184,34 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     marked = docs.select(F.xxhash64(id_col, text_col).alias("mark"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sections = stored(marked.where(F.octet_length("text") >= least).select("mark", "text").mapInArrow(
-        _sections(least), "mark long, low int, high int, anchor long, whole long"), "sections")
+        _sections(least), "mark long, low int, high int, shift int, anchor long, whole long"), "sections")
 
-    alike = sections.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("mark", "low", "high")).alias("one"))
+    alike = sections.groupBy("anchor", "whole").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("mark", "low", "high", "shift")))
     alike = stored(alike.withColumnRenamed("anchor", "a").withColumnRenamed("whole", "w"), "alike")
     unlike = alike.groupBy("a").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("kinds > 1 and fewest = 1").select(
         F.col("a").alias("b"), (F.col("kinds") > SORTED_SECTIONS).alias("crowded")).checkpoint()
-    listed = alike.join(unlike, F.expr("a = b")).groupBy("one.mark").agg(
-        F.collect_list(F.struct("one.low", "one.high", F.col("a").alias("anchor"), "crowded")).alias("sections"))
+    listed = alike.join(unlike, F.expr("a = b")).groupBy("mark").agg(
+        F.collect_list(F.struct("low", "high", "shift", F.col("a").alias("anchor"), "crowded")).alias("sections"))
     pieces = stored(marked.select("mark", "text").join(listed, "mark").select("mark", "text", "sections").mapInArrow(
-        _section_bytes(least), "anchor long, mark long, low int, bytes binary"), "pieces")
+        _section_bytes(least), "anchor long, mark long, low int, bytes binary, whole long, windows array<long>"), "pieces")
 
     whole = sections.join(alike.where("n > 1").select("a", "w"), F.expr("anchor = a and whole = w")).select(
         "mark", F.col("low").alias("start"), (F.col("high") + least).alias("stop"))
     partly = pieces.where("bytes is not null").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _repeated_windows(least), "mark long, start int, stop int")
-    windows = pieces.where("bytes is null").select("anchor", "mark", "low")
-    often = windows.groupBy(F.col("anchor").alias("a")).count().where("count > 1").select("a").checkpoint()
-    counted = windows.join(often, F.expr("anchor = a")).select("mark", F.col("low").alias("start"), (F.col("low") + least).alias("stop"))
-    spans = whole.unionByName(partly).unionByName(counted).groupBy("mark").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+
+    parts = pieces.where("bytes is null").select("anchor", "whole", "mark", "low", "windows")
+    kinds = stored(parts.groupBy(F.col("anchor").alias("a"), F.col("whole").alias("w")).agg(
+        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("mark", "low", "windows"))), "parts")
+    equal = parts.join(kinds.where("n > 1").select("a", "w"), F.expr("anchor = a and whole = w")).select(
+        "mark", F.col("low").alias("start"), (F.col("low") + F.size("windows") - 1 + least).alias("stop"))
+    open_ = kinds.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where(
+        "kinds > 1 and fewest = 1").select("b").checkpoint()
+    windows = stored(kinds.join(open_, F.expr("a = b")).select("mark", "low", F.posexplode("windows").alias("at", "window")), "windows")
+    often = windows.groupBy(F.col("window").alias("w")).count().where("count > 1").select("w").checkpoint()
+    counted = windows.join(often, F.expr("window = w")).select(
+        "mark", (F.col("low") + F.col("at")).alias("start"), (F.col("low") + F.col("at") + least).alias("stop"))
+    spans = whole.unionByName(partly).unionByName(equal).unionByName(counted).groupBy("mark").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     id_type = docs.schema[id_col].dataType.simpleString()
     return marked.join(spans.checkpoint(), "mark", "left").select("id", "text", "spans").mapInArrow(
         _cut, f"id {id_type}, n_bytes long, n_removed long, n_spans long, spans array<struct<start:int,stop:int>>, kept_sha256 string"

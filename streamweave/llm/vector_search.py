@@ -61,7 +61,7 @@ def _search(count: int, deep: bool):
     """Each block's best items for each of its queries, among those that share enough leading bits."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block", 1):
+        for table in whole_groups(batches, "block", 4096):
             keys = table["block"].to_numpy()
             heads = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
             for start, stop in zip(heads, [*heads[1:], len(keys)], strict=True):
