@@ -38,13 +38,24 @@ def routed(text: Column, marker: str) -> Column:
     return text.contains(marker)
 
 
+# Date and time with an optional fraction and offset. A date or a time alone doesn't fit.
+TIMESTAMP_FORMAT = (
+    "yyyy-MM-dd['T'][' '][HH:mm:ss][.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S][XXX]"
+)
+
+
+def is_single_value(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def parse_profile(text: Column) -> Column:
     """Lenient parse into the five profile fields (a struct).
 
     Field names match exactly; a missing field or JSON null gives NULL; other JSON
     values are kept as compact JSON text; text that is not an object gives NULLs.
     """
-    return F.from_json(text, PROFILE_SCHEMA)
+    return F.when(is_single_value(text), F.from_json(text, PROFILE_SCHEMA))
 
 
 def parse_transaction(text: Column) -> Column:
@@ -54,7 +65,9 @@ def parse_transaction(text: Column) -> Column:
     within 32 bits; transaction_date accepts date and time text (zone-less text is
     UTC, an offset is converted) and integers as epoch seconds.
     """
-    return F.from_json(text, TRANSACTION_SCHEMA)
+    return F.when(
+        is_single_value(text), F.from_json(text, TRANSACTION_SCHEMA, {"timestampFormat": TIMESTAMP_FORMAT})
+    )
 
 
 def top_level_keys(text: Column) -> Column:
@@ -73,7 +86,7 @@ def message_kind(text: Column) -> Column:
     return (
         F.when(text.isNull() | (text == F.lit("")), F.lit(KIND_INVALID))
         .when(~F.is_valid_utf8(text), F.lit(KIND_INVALID))
-        .when(keys.isNull(), F.lit(KIND_INVALID))
+        .when(keys.isNull() | ~F.coalesce(is_single_value(text), F.lit(False)), F.lit(KIND_INVALID))
         .when(F.array_contains(keys, TRANSACTION_MARKER), F.lit(KIND_TRANSACTION))
         .when(F.array_contains(keys, PROFILE_MARKER), F.lit(KIND_PROFILE))
         .otherwise(F.lit(KIND_OTHER))
@@ -82,7 +95,7 @@ def message_kind(text: Column) -> Column:
 
 def normalized_type(transaction_type: Column) -> Column:
     """transaction_type trimmed of white space and lower-cased."""
-    return F.lower(F.regexp_replace(transaction_type, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(transaction_type, r"(?U)^\s+|\s+$", ""))
 
 
 def format_timestamp(ts: Column) -> Column:

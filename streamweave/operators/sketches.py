@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import math
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -38,15 +38,16 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
     yield pd.DataFrame({"key": [None], "count": [0], "rows": [total]})
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float, capacity: int = 20_000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Keys holding more than `share` of the non-NULL values of `column`, in one pass.
 
-    Each partition keeps a mergeable Misra-Gries summary of `capacity` counters;
+    Each partition keeps a mergeable Misra-Gries summary of 4/`share` counters;
     summaries are added per key across partitions. An estimate undershoots by at
-    most N/(capacity+1), so keys above `share` are always reported, keys below half of
-    it never are, and the estimate is within N/(capacity+1) of the true count.
+    most a quarter of `share`, so keys above `share` are always reported, keys below half of
+    it never are.
     Returns key and est_messages.
     """
+    capacity = math.ceil(4 / share)
     keys = df.select(F.col(column).cast("string").alias("key"))
     summaries = keys.mapInPandas(
         lambda it: _misra_gries(it, capacity), "key string, count long, rows long"

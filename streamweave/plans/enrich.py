@@ -61,7 +61,7 @@ def enrich_keep_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction messages whose profile id matches no profile anywhere in the feed."""
     profiles, transactions = _sides(spark, data_dir)
-    ids = profiles.select(F.col("uuid").alias("profile_uuid")).distinct()
+    ids = profiles.select(F.col("uuid").alias("profile_uuid"))
     return transactions.where(F.col("profile_uuid").isNotNull()).join(ids, "profile_uuid", "left_anti").select(
         *POSITION, *TRANSACTION_FIELDS
     )
@@ -124,18 +124,16 @@ def encode_enriched_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_enriched(enrich_feed_batch(spark, data_dir))
 
 
-def write_by_day(rows: DataFrame, path: str, files_per_day: int = 4) -> None:
+def write_by_day(rows: DataFrame, path: str) -> None:
     """Write enriched rows partitioned by UTC transaction day, replacing only the days present.
 
     Rows with no date land in the NULL-day partition. Dynamic partition overwrite
-    makes a rerun replace its own days and leave the others alone. Each day is
-    spread over `files_per_day` writer tasks by a hash of the row, so one busy day
-    is never written by a single task and the file count stays bounded.
+    makes a rerun replace its own days and leave the others alone. Rows are gathered by
+    day, and a day's data is split over as many writers as its size asks for.
     """
-    spread = F.pmod(F.xxhash64(*ENRICHED_FIELDS), F.lit(files_per_day))
     (
         rows.withColumn("txn_day", F.to_date("transaction_date"))
-        .repartition("txn_day", spread)
+        .hint("rebalance", "txn_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("txn_day")

@@ -2,9 +2,11 @@
 
 The append table is a bag: every delivered row is kept, duplicates too. The keyed
 table holds one row per transaction_id, a later write replacing an earlier one.
-Both accept one micro-batch at a time with its batch id.
+Both accept one micro-batch at a time with its run and batch id: batch ids start over
+with every new checkpoint, so a run's sequence number, saved with its checkpoint, tells
+its batches from those of other runs.
 
-File-backed tables keep each batch in its own `batch_id=N` partition and write it
+File-backed tables keep each batch in its own `run_seq=R/batch_id=N` partition and write it
 with dynamic partition overwrite, so replaying a batch after a failure replaces
 that batch's rows instead of adding them again. The keyed table is read as the
 latest batch's row per key: writes stay cheap appends, and `compact` folds the
@@ -25,21 +27,21 @@ from streamweave.functions.payload import truncate_to_millis
 from streamweave.operators.latest import latest_per_key
 from streamweave.schemas import ENRICHED_FIELDS, ENRICHED_SCHEMA, KEY_FIELD, KEYED_FIELDS, KEYED_SCHEMA
 
-BATCH = "batch_id"
+RUN, BATCH = "run_seq", "batch_id"
 # Batch id under which rows that predate the first micro-batch are kept.
 BASE_BATCH = -1
 
 
 def _with_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(BATCH, LongType())])
+    return StructType(schema.fields + [StructField(RUN, LongType()), StructField(BATCH, LongType())])
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, run: int = 0) -> None:
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        df.withColumn(RUN, F.lit(run).cast("long")).withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(RUN, BATCH)
         .parquet(path)
     )
 
@@ -55,8 +57,8 @@ class AppendStore:
     connections: int = 4
     batch_size: int = 1000
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the batch's rows, every duplicate kept; a replay of the batch id replaces it."""
+    def append(self, rows: DataFrame, batch_id: int, run: int = 0) -> None:
+        """Add the batch's rows, every duplicate kept; a replay of the run's batch replaces it."""
         rows = rows.select(*ENRICHED_FIELDS)
         if self.jdbc_url:
             (
@@ -70,7 +72,7 @@ class AppendStore:
                 .save()
             )
             return
-        _write_batch(rows, self.path, batch_id)
+        _write_batch(rows, self.path, batch_id, run)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.jdbc_url:
@@ -109,15 +111,15 @@ class KeyedStore:
 
     path: str
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, run: int = 0) -> None:
         """Write the batch's rows; NULL keys are not stored. A replay replaces the batch."""
-        _write_batch(keyed_rows(rows), self.path, batch_id)
+        _write_batch(keyed_rows(rows), self.path, batch_id, run)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: for every key, its row from the latest batch that wrote it."""
+        """The current table: for every key, its row from the latest run and batch that wrote it."""
         stored = spark.read.schema(_with_batch(KEYED_SCHEMA)).parquet(self.path)
         values = [c for c in KEYED_FIELDS if c != KEY_FIELD]
-        latest = latest_per_key(stored, [KEY_FIELD], [BATCH], values)
+        latest = latest_per_key(stored, [KEY_FIELD], [RUN, BATCH], values)
         return latest.select(*KEYED_FIELDS)
 
     def load_existing(self, rows: DataFrame) -> None:
@@ -138,7 +140,7 @@ def rejected_count(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class AuditLog:
-    """One row per completed (sink, batch id) write with the rows it carried.
+    """One row per completed (sink, run, batch id) write with the rows it carried.
 
     Each entry is its own partition, written with dynamic overwrite, so a replayed
     batch leaves one entry.
@@ -149,18 +151,19 @@ class AuditLog:
     SCHEMA = StructType(
         [
             StructField("sink", StringType()),
-            StructField("batch_id", LongType()),
+            StructField(RUN, LongType()),
+            StructField(BATCH, LongType()),
             StructField("rows_written", LongType()),
         ]
     )
 
-    def record(self, spark: SparkSession, sink: str, batch_id: int, rows: int) -> None:
-        entry = spark.createDataFrame([(sink, int(batch_id), int(rows))], self.SCHEMA)
+    def record(self, spark: SparkSession, sink: str, batch_id: int, rows: int, run: int = 0) -> None:
+        entry = spark.createDataFrame([(sink, int(run), int(batch_id), int(rows))], self.SCHEMA)
         (
             entry.coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sink", "batch_id")
+            .partitionBy("sink", RUN, BATCH)
             .parquet(self.path)
         )
 
@@ -171,6 +174,8 @@ class AuditLog:
 # Names of the two output tables in a catalog namespace.
 APPEND_TABLE = "append_store"
 KEYED_TABLE = "keyed_store"
+# The keyed table's batches; KEYED_TABLE itself is a view of the latest row per key.
+KEYED_BATCHES = "keyed_store_batches"
 
 
 def _ddl_columns(schema: StructType) -> str:
@@ -180,21 +185,48 @@ def _ddl_columns(schema: StructType) -> str:
 def ensure_sink_tables(spark: SparkSession, namespace: str, append_path: str, keyed_path: str) -> None:
     """Create the namespace and both output tables if absent; existing ones are left alone.
 
-    Tables are Parquet, partitioned by batch id; the keyed table records its key in
-    a table property. A failing statement raises.
+    The append table and the keyed table's batches are Parquet, partitioned by run and
+    batch; the keyed table is a view of them with one row per key, which it records in a
+    property. Rows already in the folders are found. A failing statement raises.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{APPEND_TABLE}` "
-        f"({_ddl_columns(ENRICHED_SCHEMA)}, `{BATCH}` BIGINT) USING parquet "
-        f"PARTITIONED BY (`{BATCH}`) LOCATION '{append_path}'"
+        f"({_ddl_columns(_with_batch(ENRICHED_SCHEMA))}) USING parquet "
+        f"PARTITIONED BY (`{RUN}`, `{BATCH}`) LOCATION '{append_path}'"
     )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{KEYED_TABLE}` "
-        f"({_ddl_columns(KEYED_SCHEMA)}, `{BATCH}` BIGINT) USING parquet "
-        f"PARTITIONED BY (`{BATCH}`) LOCATION '{keyed_path}' "
-        f"TBLPROPERTIES ('primary_key' = '{KEY_FIELD}')"
+        f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{KEYED_BATCHES}` "
+        f"({_ddl_columns(_with_batch(KEYED_SCHEMA))}) USING parquet "
+        f"PARTITIONED BY (`{RUN}`, `{BATCH}`) LOCATION '{keyed_path}'"
     )
+    values = ", ".join(f"`{c}`" for c in KEYED_FIELDS if c != KEY_FIELD)
+    latest = ", ".join(KEY_FIELD if c == KEY_FIELD else f"latest.`{c}`" for c in KEYED_FIELDS)
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS `{namespace}`.`{KEYED_TABLE}` TBLPROPERTIES ('primary_key' = '{KEY_FIELD}') AS "
+        f"SELECT {latest} FROM (SELECT {KEY_FIELD}, max_by(struct({values}), struct({RUN}, {BATCH})) AS latest "
+        f"FROM `{namespace}`.`{KEYED_BATCHES}` GROUP BY {KEY_FIELD})"
+    )
+    for path, schema in zip(sink_locations(spark, namespace), (ENRICHED_SCHEMA, KEYED_SCHEMA), strict=True):
+        # No rows, but the folder is there, which looking for partitions needs.
+        spark.createDataFrame([], _with_batch(schema)).write.mode("append").partitionBy(RUN, BATCH).parquet(path)
+    refresh_sink_tables(spark, namespace)
+
+
+def refresh_sink_tables(spark: SparkSession, namespace: str) -> None:
+    """Let the tables see batches that were written to their folders since."""
+    for table in (APPEND_TABLE, KEYED_BATCHES):
+        spark.sql(f"ALTER TABLE `{namespace}`.`{table}` RECOVER PARTITIONS")
+        spark.catalog.refreshTable(f"`{namespace}`.`{table}`")
+
+
+def sink_locations(spark: SparkSession, namespace: str) -> tuple[str, str]:
+    """The folders of the append table and of the keyed table's batches."""
+    found = []
+    for table in (APPEND_TABLE, KEYED_BATCHES):
+        rows = spark.sql(f"DESCRIBE FORMATTED `{namespace}`.`{table}`").where("col_name = 'Location'")
+        found.append(rows.first()["data_type"])
+    return found[0], found[1]
 
 
 def describe_sink_tables(spark: SparkSession, namespace: str) -> DataFrame:

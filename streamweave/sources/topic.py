@@ -39,7 +39,7 @@ class TopicSource:
     """Where a streaming job reads the feed from.
 
     format "kafka" subscribes to a broker topic (servers are required);
-    any file format ("parquet", ...) reads a folder of landed message files with the
+    any file format ("parquet", ...) reads a folder, or a pattern of folders and files, with the
     topic columns, the offline stand-in for a broker. Positions start at "earliest"
     or "latest"; `max_per_trigger` caps records (Kafka) or files (folders) per
     micro-batch.
@@ -51,7 +51,6 @@ class TopicSource:
     servers: str | None = None
     starting_offsets: str = "earliest"
     max_per_trigger: int | None = None
-    path_glob: str | None = None
     options: dict = field(default_factory=dict)
 
 
@@ -79,11 +78,11 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         return reader.load()
     if not source.path:
         raise ValueError("a folder source needs a path")
+    if source.starting_offsets != "earliest":
+        raise ValueError("a folder has no latest position; give start positions to positioned_stream instead")
     reader = spark.readStream.format(source.format).schema(FEED_SCHEMA)
     if source.max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
-    if source.path_glob:
-        reader = reader.option("pathGlobFilter", source.path_glob)
     for key, value in source.options.items():
         reader = reader.option(key, value)
     stream = reader.load(source.path).where(F.col("topic") == F.lit(source.topic))

@@ -8,7 +8,7 @@ emitted once, in the micro-batch where its later half arrives. Message
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from streamweave.streaming.runner import (
     guard_checkpoint,
     plan_fingerprint,
     run_bounded,
+    run_sequence,
     with_trigger,
 )
 
@@ -83,6 +84,7 @@ class BothStores:
     append: AppendStore
     keyed: KeyedStore
     audit: AuditLog | None = None
+    run: int = 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -91,12 +93,12 @@ class BothStores:
             counts = rows.agg(
                 F.count(F.lit(1)).alias("all"), F.count("transaction_id").alias("keyed")
             ).first()
-            self.append.append(rows, batch_id)
+            self.append.append(rows, batch_id, self.run)
             if self.audit:
-                self.audit.record(spark, "append", batch_id, counts["all"])
-            self.keyed.upsert(rows, batch_id)
+                self.audit.record(spark, "append", batch_id, counts["all"], self.run)
+            self.keyed.upsert(rows, batch_id, self.run)
             if self.audit:
-                self.audit.record(spark, "keyed", batch_id, counts["keyed"])
+                self.audit.record(spark, "keyed", batch_id, counts["keyed"], self.run)
         finally:
             rows.unpersist()
 
@@ -111,13 +113,18 @@ def consume(
     starts: DataFrame | None = None,
     name: str = "consume_to_both_stores",
 ):
-    """Run the consumer into both stores until drained or the deadline, then stop it."""
+    """Run the consumer into both stores, then stop it.
+
+    Without a trigger it processes all that is there, however long that takes; with one
+    it ends at the deadline, or once its input is drained.
+    """
     messages = positioned_stream(spark, source, starts)
     enriched = enriched_stream(messages)
     guard_checkpoint(spark, checkpoint, plan_fingerprint(name, ENRICHED_SCHEMA.json(), {"topic": source.topic}))
+    stores = replace(stores, run=run_sequence(spark, checkpoint))
     writer = enriched.writeStream.foreachBatch(stores).option("checkpointLocation", checkpoint).queryName(name)
     query = with_trigger(writer, trigger).outputMode("append").start()
-    return run_bounded(query, deadline_s)
+    return run_bounded(query, deadline_s if trigger else None)
 
 
 def stream_to_folder(
@@ -129,9 +136,14 @@ def stream_to_folder(
     trigger: str | None = None,
     deadline_s: float | None = None,
     output_mode: str = "append",
+    settings: dict | None = None,
+    stop_when_drained: bool = True,
 ):
-    """Write a stream to a Parquet folder (exactly once via the sink's log) and run it bounded."""
-    guard_checkpoint(spark, checkpoint, plan_fingerprint(name, stream.schema.json(), {"path": path}))
+    """Write a stream to a Parquet folder (exactly once via the sink's log) and run it bounded.
+
+    `settings` are those that change the result: a restart with others is refused.
+    """
+    guard_checkpoint(spark, checkpoint, plan_fingerprint(name, stream.schema.json(), {"path": path, **(settings or {})}))
     writer = (
         stream.writeStream.format("parquet")
         .option("path", path)
@@ -139,4 +151,4 @@ def stream_to_folder(
         .outputMode(output_mode)
         .queryName(name)
     )
-    return run_bounded(with_trigger(writer, trigger).start(), deadline_s)
+    return run_bounded(with_trigger(writer, trigger).start(), deadline_s, stop_when_drained)

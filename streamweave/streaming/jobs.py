@@ -39,8 +39,11 @@ from streamweave.streaming.runner import (
 
 
 def feed_source(data_dir: str, topic: str = DEFAULT_TOPIC, max_files: int | None = None) -> TopicSource:
-    """The landed feed table of a data folder, read as a topic stream."""
-    return TopicSource(topic=topic, format="parquet", path=data_dir, path_glob="feed_messages.parquet",
+    """The landed feed table of a data folder, one file or a folder of them, read as a topic stream.
+
+    A stream takes no single file as its path, but a pattern that only this table fits.
+    """
+    return TopicSource(topic=topic, format="parquet", path=f"{data_dir}/feed_messages.parque[t]",
                        max_per_trigger=max_files)
 
 
@@ -73,12 +76,12 @@ def large_transaction_alerts_stream(spark: SparkSession, data_dir: str, work_dir
     """Alerts for enriched transactions of at least `min_amount`, as soon as both halves arrived."""
     out, ckpt = _work(spark, "large_transaction_alerts", work_dir)
     stream = enriched_stream(read_topic_stream(spark, source or feed_source(data_dir)), min_amount=min_amount)
-    stream_to_folder(spark, stream, out, ckpt, "large_transaction_alerts_stream")
+    stream_to_folder(spark, stream, out, ckpt, "large_transaction_alerts_stream", settings={"min_amount": min_amount})
     return spark.read.schema(stream.schema).parquet(out)
 
 
 def starting_offsets_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                            start_time: dt.datetime = dt.datetime(2026, 7, 1),
+                            start_time: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
                             position: str = "latest") -> DataFrame:
     """First start at the latest offsets: messages already in the topic at `start_time` are skipped.
 
@@ -86,10 +89,9 @@ def starting_offsets_latest(spark: SparkSession, data_dir: str, work_dir: str |
     saved next to the checkpoint, and a restart reuses them.
     """
     out, ckpt = _work(spark, "starting_offsets_latest", work_dir)
-    starts = None
-    if position == "latest":
-        proposed = start_positions_latest(inputs.raw_feed(spark, data_dir), start_time)
-        starts = resolve_start(spark, ckpt, proposed)
+    feed = inputs.raw_feed(spark, data_dir)
+    first = feed.groupBy("partition").agg(F.min("offset").alias("start_offset"))
+    starts = resolve_start(spark, ckpt, start_positions_latest(feed, start_time) if position == "latest" else first)
     stream = enriched_stream(positioned_stream(spark, feed_source(data_dir), starts))
     stream_to_folder(spark, stream, out, ckpt, "starting_offsets_latest")
     return spark.read.schema(stream.schema).parquet(out)
@@ -204,14 +206,20 @@ def stream_static_enrichment(spark: SparkSession, data_dir: str, work_dir: str |
 
 def time_bounded_stream_join(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                              source: TopicSource | None = None, bound: str = "7 days",
-                             lateness: str = "3 days") -> DataFrame:
+                             lateness: str | None = None) -> DataFrame:
     """The consumer's join with bounded state: halves match only if sent within `bound` of each other.
 
     Both sides carry a watermark on message time (`lateness` behind the latest seen),
     and the join condition bounds the partner's time, so Spark drops a row's state
     once no partner within the bound can still arrive. The bound is on message time,
-    never on transaction_date.
+    never on transaction_date. No message is later than the span of all message times, so
+    for a landed feed that is the `lateness`; for another source the caller has to know it.
     """
+    if lateness is None:
+        if source is not None:
+            raise ValueError("give the greatest lateness of the source's messages")
+        span = (F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / 1_000_000
+        lateness = f"{int(inputs.raw_feed(spark, data_dir).agg(span).first()[0] or 0) + 1} seconds"
     out, ckpt = _work(spark, "time_bounded_stream_join", work_dir)
     messages = read_topic_stream(spark, source or feed_source(data_dir))
     profiles = profile_rows(messages, keep=["timestamp"]).where(F.col("uuid").isNotNull()).withWatermark(
@@ -237,12 +245,14 @@ def time_bounded_stream_join(spark: SparkSession, data_dir: str, work_dir: str |
 
 def bounded_run_deadline(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          source: TopicSource | None = None, deadline_s: float = DEFAULT_DEADLINE_S,
-                         trigger: str = DEFAULT_TRIGGER) -> DataFrame:
+                         trigger: str = DEFAULT_TRIGGER, stop_when_drained: bool = True) -> DataFrame:
     """Run the consumer with one-minute triggers for at most `deadline_s` seconds, then stop it.
 
-    The run also ends once the input is drained. Returns the rows it delivered.
+    The run also ends once the input is drained, unless `stop_when_drained` is off, as for
+    a topic with lulls. Returns the rows it delivered.
     """
     out, ckpt = _work(spark, "bounded_run", work_dir)
     stream = enriched_stream(read_topic_stream(spark, source or feed_source(data_dir)))
-    stream_to_folder(spark, stream, out, ckpt, "bounded_run_deadline", trigger=trigger, deadline_s=deadline_s)
+    stream_to_folder(spark, stream, out, ckpt, "bounded_run_deadline", trigger=trigger, deadline_s=deadline_s,
+                     stop_when_drained=stop_when_drained)
     return spark.read.schema(stream.schema).parquet(out)

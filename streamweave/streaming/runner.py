@@ -52,6 +52,17 @@ def run_bounded(query: StreamingQuery, deadline_s: float | None = DEFAULT_DEADLI
     return query
 
 
+def run_sequence(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the run that a checkpoint belongs to; runs started later have greater ones."""
+    marker = f"{checkpoint}/_run"
+    try:
+        return spark.read.schema("run_seq long").json(marker).first()["run_seq"]
+    except AnalysisException:
+        run = time.time_ns() // 1_000_000
+        spark.createDataFrame([(run,)], "run_seq long").coalesce(1).write.mode("overwrite").json(marker)
+        return run
+
+
 def plan_fingerprint(name: str, schema_json: str, settings: dict) -> str:
     """A digest of what a checkpoint's state depends on: query name, output schema, settings."""
     text = json.dumps({"name": name, "schema": schema_json, "settings": settings}, sort_keys=True)

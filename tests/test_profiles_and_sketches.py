@@ -42,7 +42,7 @@ def test_components_follow_links_transitively(spark):
 def test_heavy_hitters_bounds(spark):
     keys = ["hot"] * 500 + ["warm"] * 30 + [f"k{i}" for i in range(2000)]
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(6)
-    got = {r.key: r.est_messages for r in heavy_hitters(df, "key", 0.01, capacity=200).collect()}
+    got = {r.key: r.est_messages for r in heavy_hitters(df, "key", 0.01).collect()}
     n = len(keys)
     assert "hot" in got and abs(got["hot"] - 500) <= n / 201
     assert all(k in ("hot", "warm") for k in got)
