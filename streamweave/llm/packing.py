@@ -9,6 +9,7 @@ free room finds that one in logarithmic time.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,20 +24,41 @@ from streamweave.llm.batches import whole_groups
 from streamweave.llm.storage import stored
 
 GROUP_PIECES = 8192
-_KEPT_WORDS = 150_000
-_SLICE_BYTES = 1 << 20
+_KEPT_WORDS = 300_000
+_SLICE_BYTES = 1 << 21
+
+
+# Byte-level vocabularies write bytes that don't print as letters from U+0100 on, in order.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 class WordTokens:
     """Token ids of texts, by a tokenizer that never joins words across white space.
 
     Words repeat, so each distinct one is tokenized once and remembered; the memory is
-    emptied when it is full.
+    emptied when it is full. Words of Latin letters alone go straight to the vocabulary
+    if the tokenizer does no more to them than to lower their case.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        samples = ["Example", "Élève", "straße", "ÅNGSTRÖM"]
+        self.direct = all(self._letters(w.lower()) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in samples)
+
+    def _letters(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+
+    def _add(self, words: list[str]) -> None:
+        rest = []
+        for word in words:
+            if self.direct and word.isalpha() and max(word) < "\u0250" and word.islower():
+                self.known[word] = array("I", self._letters(word)).tobytes()
+            else:
+                rest.append(word)
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", found.ids).tobytes()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end of each text in them)."""
@@ -50,10 +72,8 @@ class WordTokens:
         new = [w for w in distinct if w not in known]
         # Case and a full stop or comma after letters don't change how the rest is split.
         stems = [w[:-1] if w[-1:] in (".", ",") and w[:-1].isalpha() else w for w in new]
-        stems = [w.lower() if w.isascii() and w.isalpha() else w for w in stems]
-        unseen = [w for w in dict.fromkeys([*stems, ".", ","]) if w not in known]
-        for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
+        stems = [w.lower() if w.isalpha() and max(w) < "\u0130" else w for w in stems]
+        self._add([w for w in dict.fromkeys([*stems, ".", ","]) if w not in known])
         for word, stem in zip(new, stems, strict=True):
             known[word] = known[stem] if len(word) == len(stem) else known[stem] + known[word[-1]]
         parts = [known[w] for w in distinct]
