@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamweave.operators.chunked import gap_sessions, running_totals, trailing_window
 from streamweave.operators.sketches import heavy_hitters
 from streamweave.plans import inputs
-from streamweave.plans.curated import clean_transactions, clean_transactions_with_time
+from streamweave.plans.curated import clean_rows, clean_transactions_with_time
 from streamweave.session import shared_dir
 
 MINUTE_US = 60_000_000
@@ -27,7 +27,7 @@ def _debit(amount="amount"):
 
 def daily_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and amounts per UTC day and type."""
-    tx = clean_transactions(spark, data_dir)
+    tx = clean_rows(spark, data_dir)
     return tx.groupBy(F.to_date("transaction_date").alias("day"), "transaction_type").agg(
         F.count(F.lit(1)).alias("tx_count"), F.sum(F.col("amount").cast("long")).alias("amount_total")
     )
@@ -35,7 +35,7 @@ def daily_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits, debits, net flow and active profiles per UTC month."""
-    tx = clean_transactions(spark, data_dir)
+    tx = clean_rows(spark, data_dir)
     month = F.trunc(F.to_date("transaction_date"), "month").alias("month")
     out = tx.groupBy(month).agg(
         F.sum(_credit()).alias("credit_total"),
@@ -65,7 +65,7 @@ def profile_totals(tx: DataFrame) -> DataFrame:
 
 def profile_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's transaction count, credit and debit totals, net flow and date range."""
-    return profile_totals(clean_transactions(spark, data_dir))
+    return profile_totals(clean_rows(spark, data_dir))
 
 
 def top_profiles_by_volume(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -74,7 +74,7 @@ def top_profiles_by_volume(spark: SparkSession, data_dir: str, top: int = 100) -
     The top rows are taken per partition and merged (no global sort or window over
     all profiles); ranks are numbered over those few rows only.
     """
-    tx = clean_transactions(spark, data_dir)
+    tx = clean_rows(spark, data_dir)
     totals = tx.groupBy("profile_uuid").agg(
         F.sum(F.col("amount").cast("long")).alias("total_amount"), F.count(F.lit(1)).alias("tx_count")
     )
@@ -85,7 +85,7 @@ def top_profiles_by_volume(spark: SparkSession, data_dir: str, top: int = 100) -
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's balance after every transaction, in time order (ties by id)."""
-    tx = clean_transactions(spark, data_dir).withColumn(
+    tx = clean_rows(spark, data_dir).withColumn(
         "signed_amount",
         F.when(F.col("transaction_type") == "credit", F.col("amount").cast("long")).otherwise(
             -F.col("amount").cast("long")
@@ -100,20 +100,20 @@ def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7day_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction, its profile's count and amount over the seven days ending at it."""
-    tx = clean_transactions(spark, data_dir)
+    tx = clean_rows(spark, data_dir)
     out = trailing_window(tx, "profile_uuid", "transaction_date", "amount", 7 * DAY_US)
     return out.select("transaction_id", "profile_uuid", "transaction_date", "window_count", "window_amount")
 
 
 def transaction_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each profile's activity sessions, split where more than the gap passes without activity."""
-    tx = clean_transactions(spark, data_dir)
+    tx = clean_rows(spark, data_dir)
     return gap_sessions(tx, "profile_uuid", "transaction_date", "amount", gap_minutes * MINUTE_US)
 
 
 def activity_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles active again N months after their first active month, per cohort."""
-    tx = clean_transactions(spark, data_dir)
+    tx = clean_rows(spark, data_dir)
     active = tx.select("profile_uuid", F.trunc(F.to_date("transaction_date"), "month").alias("month")).distinct()
     first = active.groupBy("profile_uuid").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -131,7 +131,7 @@ def amount_outliers(spark: SparkSession, data_dir: str, limit_sd: float = 3.0) -
     The per-type statistics have one row per transaction type (two values), so they
     are broadcast to the transactions.
     """
-    tx = clean_transactions(spark, data_dir)
+    tx = clean_rows(spark, data_dir)
     stats = tx.groupBy("transaction_type").agg(
         F.avg("amount").alias("type_mean"), F.stddev_pop("amount").alias("type_stddev")
     )
@@ -173,7 +173,8 @@ def approx_heavy_profiles(spark: SparkSession, data_dir: str, share: float = 0.0
 def hot_key_report(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The profile ids with the most transaction messages and their share of the whole feed."""
     rows = inputs.transactions(spark, data_dir).where(F.col("profile_uuid").isNotNull())
-    total = inputs.messages(spark, data_dir).select(F.count(F.lit(1))).scalar()
+    positions = inputs.raw_feed(spark, data_dir).select("partition", "offset").distinct()
+    total = positions.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("profile_uuid").agg(F.count(F.lit(1)).alias("messages"))
     best = counts.orderBy(F.desc("messages"), F.asc("profile_uuid")).limit(top)
     w = Window.orderBy(F.desc("messages"), F.asc("profile_uuid"))
@@ -197,7 +198,7 @@ def spend_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7
     trains on the distributed summary table. Segments are numbered by mean net flow
     so the labels are stable across runs.
     """
-    totals = profile_totals(clean_transactions(spark, data_dir))
+    totals = profile_totals(clean_rows(spark, data_dir))
     feats = totals.select(
         "profile_uuid", "tx_count", "credit_total", "debit_total", "net",
         _signed_log("tx_count").alias("f_count"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from streamweave.functions.contacts import blank, email_norm, mask_email, mask_phone, name_norm, phone_digits
 from streamweave.operators.components import components
-from streamweave.plans.curated import enrich_latest_profile, latest_profiles
+from streamweave.plans.curated import current_rows, enrich_latest_profile
 from streamweave.schemas import CONTACT_FIELDS
 from streamweave.session import shared_dir
+from streamweave.sinks.tables import write_table
 
 
 def standardized(profiles: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def standardized(profiles: DataFrame) -> DataFrame:
 
 def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current profile's name, email and phone in a standard form for matching."""
-    return standardized(latest_profiles(spark, data_dir))
+    return standardized(current_rows(spark, data_dir))
 
 
 def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def profile_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current profile: missing contact fields and whether email and phone are usable."""
-    profiles = latest_profiles(spark, data_dir)
+    profiles = current_rows(spark, data_dir)
     missing = sum(blank(F.col(c)).cast("int") for c in CONTACT_FIELDS)
     return profiles.select(
         "uuid",
@@ -78,18 +79,14 @@ def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def masked_enriched_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched transactions for analysts: contact data masked, names and addresses left out."""
+def masked_enriched_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write and return enriched transactions for analysts: contact data masked, no names or addresses."""
     rows = enrich_latest_profile(spark, data_dir).select(
         "transaction_id", "profile_uuid", "amount", "transaction_date", "transaction_type",
         email_norm(F.col("email")).alias("_email"), phone_digits(F.col("phone")).alias("_phone"),
     )
-    return rows.select(
+    masked = rows.select(
         "transaction_id", "profile_uuid", "amount", "transaction_date", "transaction_type",
         mask_email(F.col("_email")).alias("email_masked"), mask_phone(F.col("_phone")).alias("phone_masked"),
     )
-
-
-def write_export(df: DataFrame, path: str) -> None:
-    """Write an export to a folder, replacing an earlier export there."""
-    df.write.mode("overwrite").parquet(path)
+    return write_table(masked, "masked_export", path)

@@ -10,6 +10,7 @@ from streamweave.functions.payload import normalized_type
 from streamweave.operators.latest import latest_per_key
 from streamweave.plans import inputs
 from streamweave.schemas import CONTACT_FIELDS, TRANSACTION_TYPES
+from streamweave.sinks.tables import write_table
 
 POSITION = ["partition", "offset"]
 ORDER = ["timestamp", "partition", "offset"]
@@ -47,14 +48,14 @@ def clean_transactions_with_time(spark: SparkSession, data_dir: str) -> DataFram
     return curate_transactions(inputs.transactions(spark, data_dir, keep=["timestamp"]))
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated transaction table every analytic job reads: typed, valid, latest per id."""
+def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated transactions every analytic job reads: typed, valid, latest per id."""
     return clean_transactions_with_time(spark, data_dir).drop("timestamp")
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a curated table with this run's rows."""
-    df.write.mode("overwrite").parquet(path)
+def clean_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write this run's table of curated transactions and return it."""
+    return write_table(clean_rows(spark, data_dir), "clean_transactions", path)
 
 
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_profiles(rows: DataFrame) -> DataFrame:
-    """One row per profile id: latest contact fields, message and version counts, last sighting."""
+    """One row per profile id: latest contact fields and their message, counts, last sighting."""
     fields = F.struct(*CONTACT_FIELDS)
     latest = F.max(F.struct(*ORDER, *CONTACT_FIELDS)).alias("_best")
     grouped = rows.groupBy("uuid").agg(
@@ -73,15 +74,21 @@ def current_profiles(rows: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
     )
     return grouped.select(
-        "uuid", *[F.col(f"_best.{c}").alias(c) for c in CONTACT_FIELDS], "messages", "versions", "last_seen"
+        "uuid", *[F.col(f"_best.{c}").alias(c) for c in CONTACT_FIELDS], "messages", "versions", "last_seen",
+        *[F.col(f"_best.{c}").alias(c) for c in POSITION],
     )
 
 
-def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current profile table: one row per id, the most recently sent version winning."""
+def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current profiles: one row per id, the most recently sent version winning."""
     return current_profiles(profile_versions(spark, data_dir))
 
 
+def latest_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write this run's table of current profiles and return it."""
+    return write_table(current_rows(spark, data_dir).drop(*POSITION), "latest_profiles", path)
+
+
 def history_from_rows(rows: DataFrame) -> DataFrame:
     """Validity intervals of each profile's contact details, one row per change.
 
@@ -105,24 +112,16 @@ def history_from_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Fold new profile rows into a stored history, closing the open interval.
-
-    Each stored version is represented by its starting row, so recomputing the
-    change points over stored starts plus new rows gives the merged history.
-    """
-    stored = history.select(*POSITION, "uuid", F.col("valid_from").alias("timestamp"), *CONTACT_FIELDS)
-    fresh = new_rows.select(*POSITION, "uuid", "timestamp", *CONTACT_FIELDS)
-    return history_from_rows(stored.unionByName(fresh).dropDuplicates(POSITION))
-
-
 def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of each profile's contact details as validity intervals."""
     return history_from_rows(profile_versions(spark, data_dir))
 
 
 def enrich_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean transaction with its owner's current contact details, one row per id."""
+    """Each clean transaction with its owner's current contact details, one row per id.
+
+    Both sides are tables, so the join can split the rows of an owner who dominates.
+    """
     tx = clean_transactions(spark, data_dir)
     profiles = latest_profiles(spark, data_dir).select("uuid", *CONTACT_FIELDS)
     joined = tx.join(profiles, tx["profile_uuid"] == profiles["uuid"], "inner")
@@ -136,7 +135,7 @@ def enrich_as_of_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     transaction matches the one interval holding its send time. The range join
     emits at most one row per transaction, so busy profiles never multiply rows.
     """
-    tx = clean_transactions_with_time(spark, data_dir)
+    tx = write_table(clean_transactions_with_time(spark, data_dir), "clean_transactions")
     w = Window.partitionBy("uuid").orderBy(*ORDER)
     versions = profile_versions(spark, data_dir).select(
         "uuid",
@@ -144,6 +143,7 @@ def enrich_as_of_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lead("timestamp").over(w).alias("_until"),
         *CONTACT_FIELDS,
     )
+    versions = write_table(versions, "profile_versions")
     cond = (
         (tx["profile_uuid"] == versions["uuid"])
         & (versions["profile_time"] <= tx["timestamp"])

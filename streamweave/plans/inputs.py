@@ -49,11 +49,9 @@ def transactions(spark: SparkSession, data_dir: str, keep: list[str] | None = No
 
 
 def kinds(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Every message of the topic with its kind by field names, one per position.
+    """Every landed message of the topic with its kind by field names.
 
-    Repeated positions are dropped on the raw columns first, so the payload is
-    grouped once (as bytes) rather than again as decoded text.
+    Copies of a position are still there: callers reduce the payload to what they need
+    and drop copies then, so no payload is shuffled for it.
     """
-    keep = keep or []
-    raw = raw_feed(spark, data_dir).select("partition", "offset", "value", *[c for c in keep if c != "value"])
-    return classified(once_per_position(raw), keep)
+    return classified(raw_feed(spark, data_dir), keep)

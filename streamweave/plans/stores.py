@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamweave.functions.payload import truncate_to_millis
 from streamweave.schemas import ENRICHED_FIELDS, KEY_FIELD
-from streamweave.session import use_utc
-from streamweave.sinks.stores import keyed_rows
+from streamweave.session import new_work_dir, use_utc
+from streamweave.sinks.stores import KeyedStore, rejected_count
 from streamweave.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def reconcile(append: DataFrame, keyed: DataFrame) -> DataFrame:
     """Classify each transaction_id: append_only, keyed_only, both_equal, both_differ; NULL ids as no_key.
@@ -71,10 +75,17 @@ def append_store_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rows(read_table(spark, data_dir, "append_store").select(*ENRICHED_FIELDS))
 
 
-def rebuild_keyed_from_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table recovered from the append table: one row per non-NULL transaction id."""
+def rebuild_keyed_from_append(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write a keyed table recovered from the append table: one row per non-NULL transaction id.
+
+    The log tells how many rows had no id and were left out.
+    """
     use_utc(spark)
-    return keyed_rows(read_table(spark, data_dir, "append_store"))
+    rows = read_table(spark, data_dir, "append_store")
+    keyed = KeyedStore(path or new_work_dir(spark, "keyed_store"))
+    keyed.load_existing(rows)
+    LOG.info("%d rows without a transaction id left out", rejected_count(rows).first()["rejected"])
+    return keyed.read(spark)
 
 
 # The same result stated in SQL (DuckDB dialect) over the append table.

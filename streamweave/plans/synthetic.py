@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamweave.functions.draws import pick, uniform_int, uuid4, draw32
-from streamweave.functions.payload import format_timestamp, to_json_object
+from streamweave.functions.payload import (
+    KIND_PROFILE,
+    KIND_TRANSACTION,
+    format_timestamp,
+    message_kind,
+    payload_text,
+    to_json_object,
+)
 from streamweave.operators.positions import with_index
-from streamweave.schemas import PROFILE_FIELDS, TRANSACTION_FIELDS, TRANSACTION_TYPES
-from streamweave.session import use_utc
+from streamweave.plans.curated import clean_transactions, latest_profiles
+from streamweave.schemas import DEFAULT_TOPIC, FEED_SCHEMA, PROFILE_FIELDS, TRANSACTION_FIELDS, TRANSACTION_TYPES
+from streamweave.session import new_work_dir, use_utc
 from streamweave.sources.tables import read_table
 
 CHUNK = 100_000
@@ -166,22 +174,23 @@ def run_messages(runs: DataFrame) -> DataFrame:
 
 
 def publish(messages: DataFrame, topic: str, path: str | None = None, servers: str | None = None,
-            order: str = "seq") -> None:
-    """Publish messages (column `value` as text) as keyless messages to a topic.
+            order: str = "seq", partition: str | None = None) -> None:
+    """Publish messages (columns `kind` and `value`) as keyless messages to a topic.
 
-    With `servers`, Spark's Kafka writer sends them (a failed send fails the job).
-    Otherwise they are appended to a folder with the topic's columns, as a
-    one-partition topic whose offsets follow the `order` column.
+    With `servers`, Spark's Kafka writer sends all profiles, then all transactions; a failed
+    send fails the job. Otherwise they are appended to a folder with the topic's columns,
+    where offsets follow the `order` column, within each number of the `partition` column.
     """
+    payload = [F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")]
     if servers:
-        out = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-        out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        for kind in (KIND_PROFILE, KIND_TRANSACTION):
+            out = messages.where(F.col("kind") == kind).select(*payload)
+            out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
         return
     out = messages.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
+        *payload,
         F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"),
+        (F.col(partition) if partition else F.lit(0)).cast("int").alias("partition"),
         F.col(order).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
@@ -189,9 +198,27 @@ def publish(messages: DataFrame, topic: str, path: str | None = None, servers: s
     out.write.mode("append").parquet(path)
 
 
-def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every synth_runs row's profiles and transactions as ordered JSON messages."""
-    return run_messages(_runs(spark, data_dir))
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a topic folder: partition, place, kind, record id and JSON text."""
+    text = payload_text("value")
+    kind = message_kind(text)
+    record_id = F.when(kind == KIND_PROFILE, F.get_json_object(text, "$.uuid")).otherwise(
+        F.get_json_object(text, "$.transaction_id"))
+    return spark.read.schema(FEED_SCHEMA).parquet(path).select(
+        "partition", F.col("offset").alias("position"), kind.alias("kind"), record_id.alias("record_id"),
+        text.alias("value"))
+
+
+def generate_and_publish(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                         path: str | None = None) -> DataFrame:
+    """Publish every synth_runs row's profiles and transactions; return what the topic holds.
+
+    Each run is a partition of its own, so its profiles stay before its transactions.
+    """
+    path = path or new_work_dir(spark, "topic")
+    publish(run_messages(_runs(spark, data_dir)), topic, path, partition="run_id")
+    return published(spark, path).select(
+        F.col("partition").cast("long").alias("run_id"), F.col("position").alias("seq"), "kind", "value")
 
 
 def outbound_messages(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -209,9 +236,28 @@ def outbound_messages(profiles: DataFrame, transactions: DataFrame) -> DataFrame
     return p_pos.unionByName(t_pos).select("record_id", "kind", "position", "value")
 
 
-def publish_outbound_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held outbound profiles and transactions as positioned JSON messages."""
+def publish_records(profiles: DataFrame, transactions: DataFrame, topic: str, path: str | None = None) -> DataFrame:
+    """Publish records to a topic folder, all profiles first, and return what it holds."""
+    path = path or new_work_dir(profiles.sparkSession, "topic")
+    publish(outbound_messages(profiles, transactions), topic, path, order="position")
+    return published(profiles.sparkSession, path).select("record_id", "kind", "position", "value")
+
+
+def publish_outbound_records(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                             path: str | None = None) -> DataFrame:
+    """Publish the held outbound profiles and transactions as positioned JSON messages."""
     use_utc(spark)
-    return outbound_messages(
-        read_table(spark, data_dir, "outbound_profiles"), read_table(spark, data_dir, "outbound_transactions")
-    )
+    return publish_records(
+        read_table(spark, data_dir, "outbound_profiles"), read_table(spark, data_dir, "outbound_transactions"),
+        topic, path)
+
+
+def republish_clean_feed(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                         path: str | None = None) -> DataFrame:
+    """Publish current profiles, then curated transactions, as a topic without repeats.
+
+    A new consumer can start from it instead of reading the whole feed.
+    """
+    transactions = clean_transactions(spark, data_dir).withColumn(
+        "transaction_date", format_timestamp(F.col("transaction_date")))
+    return publish_records(latest_profiles(spark, data_dir), transactions, topic, path)

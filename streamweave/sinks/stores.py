@@ -107,16 +107,25 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class KeyedStore:
-    """The keyed table over a Parquet folder: one row per transaction_id when read."""
+    """The keyed table, one row per transaction_id when read: a Parquet folder (`path`), or a
+    store behind a Spark connector (`format`, `options`) that itself replaces rows by key, as
+    wide-column stores do."""
 
-    path: str
+    path: str | None = None
+    format: str | None = None
+    options: dict = field(default_factory=dict)
 
     def upsert(self, rows: DataFrame, batch_id: int, run: int = 0) -> None:
         """Write the batch's rows; NULL keys are not stored. A replay replaces the batch."""
+        if self.format:
+            keyed_rows(rows).write.format(self.format).options(**self.options).mode("append").save()
+            return
         _write_batch(keyed_rows(rows), self.path, batch_id, run)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for every key, its row from the latest run and batch that wrote it."""
+        if self.format:
+            return spark.read.format(self.format).options(**self.options).load().select(*KEYED_FIELDS)
         stored = spark.read.schema(_with_batch(KEYED_SCHEMA)).parquet(self.path)
         values = [c for c in KEYED_FIELDS if c != KEY_FIELD]
         latest = latest_per_key(stored, [KEY_FIELD], [RUN, BATCH], values)

@@ -17,7 +17,7 @@ from streamweave.functions.payload import normalized_type
 from streamweave.operators.latest import latest_per_key
 from streamweave.operators.records import enriched, profile_rows, transaction_rows
 from streamweave.plans import inputs
-from streamweave.plans.curated import latest_profiles
+from streamweave.plans.curated import current_rows
 from streamweave.schemas import CONTACT_FIELDS, DEFAULT_TOPIC, TRANSACTION_FIELDS, TRANSACTION_TYPES
 from streamweave.session import new_work_dir, use_utc
 from streamweave.sources.topic import TopicSource, read_topic_stream
@@ -194,7 +194,7 @@ def stream_static_enrichment(spark: SparkSession, data_dir: str, work_dir: str |
     base = work_dir or new_work_dir(spark, "stream_static_enrichment")
     out, ckpt = _work(spark, "stream_static_enrichment", base)
     table_path = f"{base}/profiles"
-    latest_profiles(spark, data_dir).select("uuid", *CONTACT_FIELDS).write.mode("overwrite").parquet(table_path)
+    current_rows(spark, data_dir).select("uuid", *CONTACT_FIELDS).write.mode("overwrite").parquet(table_path)
     profiles = spark.read.parquet(table_path)
     rows = transaction_rows(read_topic_stream(spark, source or feed_source(data_dir)))
     joined = rows.join(profiles, rows["profile_uuid"] == profiles["uuid"], "inner").select(
