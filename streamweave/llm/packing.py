@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,12 +88,21 @@ class WordTokens:
         return ids, np.concatenate([[0], ends])[np.cumsum(counts)]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of this Python process, kept from task to task.
+
+    Loading it anew for every task leaves memory behind that the process never gives back.
+    """
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, length: int, end_id: int) -> DataFrame:
     """(id, start, length, ids_crc32, doc_tokens) of every piece; a document's ids end with `end_id`."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
             until = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
