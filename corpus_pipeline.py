@@ -31,17 +31,28 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the least id, of each group of similar ones."""
+    """One document, that with the least id, of each group of similar ones.
+
+    Rows with the same id and text are one document, of which one row stays. Rows without
+    an id stay.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy(F.xxhash64("doc_id", "text").alias("mark")).count().where(
+        "count > 1").select("mark"), "repeated-rows").alias("repeated")
+    rows, same = docs.alias("docs"), F.xxhash64("docs.doc_id", "docs.text") == F.col("repeated.mark")
+    again = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
     copies = similar_components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return rows.join(repeated, same, "left_anti").unionByName(again).join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, which is up to twice."""
-    plan = mix_sources(docs, WORD_COUNT).where("taken > 0").groupBy("doc_id").agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
-    times = plan.where("times > 0").select("doc_id", F.sequence(F.lit(1), F.col("times")).alias("times"))
-    return docs.join(times, "doc_id").withColumn("times", F.explode("times")).select(docs.columns)
+    """Documents as often as the mix of sources takes them, which is up to twice.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
+    times = mix_sources(docs, WORD_COUNT).where("taken > 0").groupBy("doc_id").agg(
+        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times")).where("times > 0")
+    taken = times.select("doc_id", F.explode(F.sequence(F.lit(1), "times"))).alias("taken")
+    return docs.alias("docs").join(taken, F.expr("docs.doc_id <=> taken.doc_id")).select("docs.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

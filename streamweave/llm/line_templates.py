@@ -63,11 +63,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     at = parsed.select("mark", F.posexplode("lines").alias("line", "templates")).select(
         "mark", "line", F.explode("templates").alias("template"))
-    found = at.join(repeated, "template").where("mark <> keeper").groupBy("mark").agg(F.collect_set("line").alias("_gone"))
-    lines = F.split(text_col, "\n")
-    gone = F.coalesce("_gone", F.array().cast("array<int>"))
+    found = at.join(repeated, "template").where("mark <> keeper").groupBy("mark").agg(F.collect_set("line").alias("gone"))
+    # Qualified names keep the columns of `docs` apart from the operator's own.
+    own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    text = F.col(f"docs.`{text_col}`")
+    lines = F.split(text, "\n")
+    gone = F.coalesce("found.gone", F.array().cast("array<int>"))
     kept = F.filter(lines, lambda _, i: ~F.array_contains(gone, i))
-    return docs.withColumn("_mark", mark).join(found.withColumnRenamed("mark", "_mark").checkpoint(), "_mark", "left").select(
-        *(F.when(F.size(gone) == 0, F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c) for c in docs.columns),
-        F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+    own[text_col] = F.when(F.size(gone) == 0, text).otherwise(F.array_join(kept, "\n"))
+    same = F.xxhash64(F.col(f"docs.`{id_col}`"), text) == F.col("found.mark")
+    return docs.alias("docs").join(found.checkpoint().alias("found"), same, "left").select(
+        *(column.alias(name) for name, column in own.items()),
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_dropped"))
