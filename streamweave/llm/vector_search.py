@@ -5,10 +5,12 @@ that it lies on, and keeps the codes in sorted arrays. A query descends to the e
 that share its longest prefixes. From the best products found there in all trees, it is
 known how likely a better vector shares a prefix of a given length in some tree; all
 trees then ascend together to the length at which few are missed. Queries amid close
-neighbours stay near the leaves, isolated ones look at much of the array.
+neighbours stay near the leaves, isolated ones look at much of the array. Those that need
+nearly all of it, or found too few vectors, ascend to the root, where one tree has all.
 
 A tree's array is split by leading bits, and a part that is still large into blocks that
-each see all of its queries, so the size of what a task holds is bounded.
+each see all of its queries, so the size of what a task holds is bounded. At the root,
+the blocks are cut by id alone.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from streamweave.llm.vectors import matrix, usable_vectors
 
 TREES = 8
 BITS = 64
-# Trees split by at least so many leading bits; no query ascends above them.
+# Trees are split by so many leading bits; queries that need no more than these go to the root.
 TOP_BITS = 2
 BLOCK_ROWS = 1 << 15
+# Blocks at the root at least, so that several tasks share a small table.
+ROOT_BLOCKS = 16
 
 
 def _codes(x: np.ndarray, tree: int) -> np.ndarray:
@@ -104,11 +108,11 @@ def nearest_vectors(vectors: DataFrame, is_query: str, id_col: str = "vec_id", v
     """(query_id, rank, id, score): up to `count` rows with the largest inner product with each query.
 
     Queries are the rows for which the SQL expression `is_query` holds; the row itself is
-    no result. Ranks start at 1, equal scores go to the smaller id. `missed` is the share
-    of true neighbours that a query may miss in all trees together. Vectors that are null,
-    zero, or hold null or non-finite numbers take no part, and vectors of different
-    lengths don't meet. Ids are integers; rows without one are left out. An empty table
-    gives no rows.
+    no result. A query gets fewer only if the table has fewer. Ranks start at 1, equal
+    scores go to the smaller id. `missed` is the share of true neighbours that a query may
+    miss in all trees together. Vectors that are null, zero, or hold null or non-finite
+    numbers take no part, and vectors of different lengths don't meet. Ids are integers;
+    rows without one are left out. An empty table gives no rows.
     """
     rows = vectors.where(usable_vectors(vectors, vector_col)).where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.expr(is_query).alias("asks"))
@@ -121,24 +125,43 @@ def nearest_vectors(vectors: DataFrame, is_query: str, id_col: str = "vec_id", v
     split = F.xxhash64("tree", F.size("vector"), F.shiftrightunsigned("code", BITS - TOP_BITS))
     counts = coded.where("not asks").groupBy(split.alias("part")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).checkpoint()
 
+    def found_in(blocks: DataFrame, deep: bool) -> DataFrame:
+        return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(
+            _search(count, deep), "query_id long, item long, score double")
+
+    def at_root(far: DataFrame) -> DataFrame:
+        """The best of all items for the queries `far`."""
+        items, asks = (max(least, -(-some.count() // BLOCK_ROWS)) for some, least in ((rows, ROOT_BLOCKS), (far, 1)))
+        every = [F.sequence(F.lit(0), F.lit(n - 1)) for n in (items, asks)]
+        one = [F.array(F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")) for n in (items, asks)]
+        placed = both.where("not asks").unionByName(both.where("asks").join(far, "id", "left_semi")).withColumn(
+            "item_block", F.explode(F.when(F.col("asks"), every[0]).otherwise(one[0]))).withColumn(
+            "ask_block", F.explode(F.when(F.col("asks"), one[1]).otherwise(every[1])))
+        return found_in(placed.select(
+            F.xxhash64(F.size("vector"), "item_block", "ask_block").alias("block"), "asks", "id",
+            F.lit(0).cast("long").alias("code"), F.lit(0).alias("bits"), "vector"), False)
+
     def best(bits: DataFrame | None) -> DataFrame:
-        levels = coded.withColumn("bits", F.lit(0)) if bits is None else coded.join(bits, "id", "left")
+        levels = coded.withColumn("bits", F.lit(0)) if bits is None else coded.join(
+            bits, "id", "left").where(F.expr(f"not asks or bits > {TOP_BITS}"))
         places = F.when(F.col("asks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("id"), F.col("blocks"))))
         blocks = levels.withColumn("part", split).join(counts, "part").withColumn("place", F.explode(places)).select(
             F.xxhash64("part", "place").alias("block"), "asks", "id", "code", F.coalesce("bits", F.lit(0)).alias("bits"), "vector")
-        found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(
-            _search(count, bits is None), "query_id long, item long, score double")
-        found = (found if bits is None else found.unionByName(first)).dropDuplicates(["query_id", "item"])
+        found = found_in(blocks, bits is None)
+        if bits is not None:
+            found = found.unionByName(first).unionByName(at_root(bits.where(F.col("bits") <= TOP_BITS)))
+        found = found.dropDuplicates(["query_id", "item"])
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "item")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     first = stored(best(None).drop("rank"), "first-neighbours")
-    worst = first.groupBy("query_id").agg(F.min("score").alias("score"))
+    worst = first.groupBy("query_id").agg(F.min("score").alias("score"), F.count("*").alias("n"))
     own = rows.where("asks").select("id", length.alias("length"))
     # Chance that a vector as near as the worst one found lies on the query's side of a plane.
     side = 1 - F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("score") / F.col("length") / longest))) / np.pi
     needed = float(np.log(1 - missed ** (1 / TREES)))
-    bits = own.join(worst, own.id == worst.query_id).select("id", F.greatest(F.lit(TOP_BITS), F.least(
-        F.lit(BITS - 1), F.floor(needed / F.log(F.least(side, F.lit(1 - 1e-9)))))).cast("int").alias("bits"))
+    shared = F.least(F.lit(BITS - 1), F.floor(needed / F.log(F.least(side, F.lit(1 - 1e-9)))))
+    bits = own.join(worst, own.id == worst.query_id, "left").select(
+        "id", F.when(F.col("n") >= count, shared).otherwise(0).cast("int").alias("bits"))
     return stored(best(bits.checkpoint()), "neighbours").select("query_id", "rank", F.col("item").alias(id_col), "score")

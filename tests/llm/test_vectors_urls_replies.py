@@ -55,6 +55,19 @@ def test_search_finds_most_neighbours(frame, vectors):
     assert found >= 0.9 * 5 * 15
 
 
+@pytest.mark.parametrize(("n", "longest"), [(600, 1000.0), (12, 1.0)])
+def test_every_query_finds_as_many_as_there_are(spark, n, longest):
+    """One vector far longer than the rest, and a table of fewer vectors than are asked for."""
+    x = np.random.default_rng(7).normal(size=(n, 16))
+    x[1] *= longest
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(frame, "vec_id % 3 = 0").toPandas().sort_values("rank").groupby("query_id").vec_id.agg(list)
+    for query in range(0, n, 3):
+        score = x @ x[query]
+        score[query] = -np.inf
+        assert got[query] == np.argsort(-score)[: min(20, n - 1)].tolist()
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {
         "https://A.example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
