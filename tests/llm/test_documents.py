@@ -120,6 +120,14 @@ def test_mix_meets_its_targets(docs):
     assert (sums.target <= 2 * sums["size"] + 1e-9).all() and (abs(sums.taken - sums.target) <= 8).all()
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark):
+    rows = [(i, "large", 10**7) for i in range(300)] + [(1000 + i, f"small {i // 2}", 5 + 400 * (i % 7)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    got = mix_sources(docs, "words").join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(
+        F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(got) == 31 and all(abs(r.taken - r.target) <= 2 + 0.05 * r.target for r in got)
+
+
 def test_repeated_lines_stay_once(spark):
     """Invented lines; the counter in the footer is a variable field."""
     rows = [(i, f"text number {'abcdefghijkl'[i]} alone\nPage {i} of 12\n", 0) for i in range(12)] + [(12, None, 0), (13, "", 0)]
