@@ -1,42 +1,92 @@
 """Drop lines that are repeated across documents, by a tree of line templates.
 
-Lines are parsed to a fixed depth: by their number of words, then by their leading words.
-Below that, a template keeps a line's words but for variable fields: words with digits,
-and in longer lines any one third of the remaining words. A template found in many
-documents is boilerplate. Its lines are dropped everywhere but in the document with the
-least id, so no text vanishes from the collection.
+Lines are parsed to a fixed depth: by their number of words, then by several selections of
+their words; words with digits are variable fields. Lines that agree in a selection are
+compared word by word with the most frequent one among them. Those like it form a
+template, so other fields may vary anywhere in a line. A template found in many documents
+is boilerplate. Its lines are dropped everywhere but in the document with the least id, so
+no text vanishes from the collection.
 
-All steps are DataFrame functions; texts are shuffled once, to meet their own lines.
+All steps are DataFrame functions; only lines with a frequent selection are compared.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamweave.llm.storage import stored
 
 LEADING_WORDS = 3
-# Lines with fewer words have too few fixed words left when a third of them varies.
-LEAST_WORDS_TO_VARY = 12
+# Lines of fewer words must be equal but for fields with digits.
+LEAST_WORDS_TO_VARY = 5
+# From so many words on, a third of them may vary; in shorter lines, a fifth of those without digits.
+LONG_LINE = 12
+# Up to here, leaving out two of five residues of the positions meets any two varying words.
+_SHORT = 15
+_SAMPLES = 8
+_FIELD = "<*>"
+
+
+def _words(line: Column) -> Column:
+    return F.filter(F.split(F.regexp_replace(line, r"[^\s]*[0-9][^\s]*", _FIELD), r"\s+"), lambda w: w != "")
 
 
-def _templates(line: Column) -> Column:
-    """Hashes of the templates that a line fits; none for a blank line."""
-    words = F.filter(F.split(F.regexp_replace(line, r"[^\s]*[0-9][^\s]*", "<*>"), r"\s+"), lambda w: w != "")
+def _selections(line: Column) -> Column:
+    """Hashes of a line's words, all of them first, then of selections; none for a blank line."""
 
     def of(words: Column) -> Column:
         size = F.size(words)
         third = F.ceil((size - LEADING_WORDS) / 3).cast("int")
-        whole = F.array(F.xxhash64(size, F.lit(-1), words))
-        varied = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: F.xxhash64(
-            size, i, F.slice(words, 1, LEADING_WORDS + i * third),
-            F.slice(words, LEADING_WORDS + 1 + (i + 1) * third, size)))
-        return F.when(size == 0, F.array().cast("array<bigint>")).when(
-            size < LEAST_WORDS_TO_VARY, whole).otherwise(F.concat(whole, varied))
+        whole = F.xxhash64(size, F.lit(-1), words)
+        thirds = [F.xxhash64(size, F.lit(i), F.slice(words, 1, LEADING_WORDS + i * third),
+                             F.slice(words, LEADING_WORDS + 1 + (i + 1) * third, size)) for i in range(3)]
+        short = [F.xxhash64(size, F.lit(10 + k), *(F.get(words, F.lit(i)) for i in range(_SHORT) if i % 5 not in left_out))
+                 for k, left_out in enumerate(combinations(range(5), 2))]
+        # Five words each, one from every fifth of the line.
+        sampled = [F.xxhash64(size, F.lit(30 + k), *(
+            F.get(words, (size * F.lit((i + (5 * k + i + 1) * 0.6180339887 % 1) / 5)).cast("int")) for i in range(5)))
+            for k in range(_SAMPLES)]
+        return F.when(size == 0, F.array().cast("array<bigint>")).when(size < LEAST_WORDS_TO_VARY, F.array(whole)).when(
+            size < LONG_LINE, F.array(whole, *short)).when(
+            size < _SHORT, F.array(whole, *thirds, *short)).otherwise(F.array(whole, *thirds, *sampled))
 
     # A one-element array binds the words to a name, so that they are computed once.
-    return F.transform(F.array(words), of)[0]
+    return F.transform(F.array(_words(line)), of)[0]
+
+
+def _alike(words: Column, others: Column) -> Column:
+    """Whether two lines of equally many words differ in few enough of them."""
+    differ = F.size(F.filter(F.zip_with(words, others, lambda a, b: a != b), lambda d: d))
+    fixed = F.size(F.filter(others, lambda w: w != _FIELD))
+    return F.when(F.size(words) >= LONG_LINE, differ * 3 <= F.size(words)).otherwise(differ * 5 <= fixed)
+
+
+def _template_lines(docs: DataFrame, parsed: DataFrame, text_col: str, mark: Column, min_docs: int) -> DataFrame:
+    """(row, id, mark, line, selection): the lines like the most frequent one with the same selection."""
+    spread = parsed.select(F.explode(F.array_distinct(F.flatten("selections"))).alias("selection"))
+    frequent = stored(spread.groupBy("selection").count().where(F.col("count") >= min_docs).select("selection"), "frequent-selections")
+    at = parsed.select("row", "id", "mark", F.posexplode("selections").alias("line", "own")).select(
+        "row", "id", "mark", "line", F.col("own")[0].alias("whole"), F.explode("own").alias("selection"))
+    at = stored(at.join(frequent, "selection"), "frequent-lines")
+
+    variants = at.groupBy("selection", "whole").agg(F.count("*").alias("n"), F.min(F.struct("mark", "line")).alias("place"))
+    leaders = variants.groupBy("selection").agg(F.max(F.struct("n", "whole")).alias("most"), F.count("*").alias("variants"))
+    variants = stored(variants.join(leaders.where("variants > 1"), "selection").select(
+        "selection", "whole", F.col("most.whole").alias("leader"), "place"), "line-variants")
+    # One place of each distinct line, to read its words from.
+    places = variants.groupBy("whole").agg(F.min("place").alias("place")).groupBy("place.mark").agg(
+        F.collect_list(F.struct("whole", "place.line")).alias("lines"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(mark.alias("mark"), F.col(text_col).alias("text"))
+    words = texts.join(places, "mark").select(F.split("text", "\n").alias("text"), F.explode("lines").alias("at")).select(
+        F.col("at.whole").alias("whole"), _words(F.get("text", F.col("at.line"))).alias("words")).dropDuplicates(["whole"])
+    words = stored(words, "variant-words")
+    unlike = variants.where("whole <> leader").join(words, "whole").join(
+        words.select(F.col("whole").alias("leader"), F.col("words").alias("others")), "leader").where(
+        ~_alike(F.col("words"), F.col("others"))).select("selection", "whole")
+    return at.join(stored(unlike, "unlike-lines"), ["selection", "whole"], "left_anti")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -52,18 +102,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("n_lines", "n_dropped")))
     mark = F.xxhash64(id_col, text_col)
     parsed = stored(docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), mark.alias("mark"),
-        F.transform(F.split(text_col, "\n"), _templates).alias("lines")), "line-templates")
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), mark.alias("mark"),
+        F.transform(F.split(text_col, "\n"), _selections).alias("selections")), "line-selections")
 
-    spread = parsed.select("id", "mark", F.explode(F.array_distinct(F.flatten("lines"))).alias("template"))
-    repeated = spread.groupBy("template").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("first")
-    ).where(F.col("n") >= min_docs).select("template", F.col("first.mark").alias("keeper"))
+    alike = _template_lines(docs, parsed, text_col, mark, min_docs)
+    repeated = alike.groupBy("selection").agg(
+        F.countDistinct("row").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("first")
+    ).where(F.col("n") >= min_docs).select("selection", F.col("first.mark").alias("keeper"))
     repeated = stored(repeated, "repeated-templates")
-
-    at = parsed.select("mark", F.posexplode("lines").alias("line", "templates")).select(
-        "mark", "line", F.explode("templates").alias("template"))
-    found = at.join(repeated, "template").where("mark <> keeper").groupBy("mark").agg(F.collect_set("line").alias("gone"))
+    found = alike.join(repeated, "selection").where("mark <> keeper").groupBy("mark").agg(F.collect_set("line").alias("gone"))
     # Qualified names keep the columns of `docs` apart from the operator's own.
     own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
     text = F.col(f"docs.`{text_col}`")

@@ -137,6 +137,21 @@ def test_repeated_lines_stay_once(spark):
     assert all(got[i].text == rows[i][1].split("\n")[0] + "\n" and got[i].n_dropped == 1 for i in range(1, 12))
 
 
+def test_repeated_lines_may_vary_anywhere(spark):
+    """Invented lines that differ in the first words, in several places, or are short; unlike ones stay."""
+    rng = random.Random(4)
+    names, long, other = _words(rng, 36), _words(rng, 60), [_words(rng, 20) for _ in range(12)]
+    rows = []
+    for i in range(12):
+        spread = list(long)
+        for at, name in zip((1, 27, 55), names[3 * i :], strict=False):
+            spread[at] = name
+        rows.append((i, "\n".join([" ".join(spread), f"{names[i]} wrote this short note", " ".join(other[i]), f"see {names[i]}"])))
+    got = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == "\n".join(rows[i][1].split("\n")[2:]) for i in range(1, 12))
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     model = learn_languages(rows.where("doc_id % 3 <> 1"))
