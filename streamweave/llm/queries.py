@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from streamweave.llm.languages import identify_languages, learn_languages
 from streamweave.llm.line_templates import drop_repeated_lines
+from streamweave.llm.main_text import main_text
 from streamweave.llm.near_vectors import link_near_vectors
 from streamweave.llm.packing import pack_documents
+from streamweave.llm.ranked_search import rank_documents
 from streamweave.llm.repeated_passages import remove_repeats
 from streamweave.llm.reply_trees import conversation_messages, format_replies, read_turns, unescape_control
 from streamweave.llm.similar_texts import similar_components
@@ -97,3 +99,14 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
         F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find where its text has leaked."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

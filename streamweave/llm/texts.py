@@ -70,18 +70,23 @@ class PrefixHash:
         return mix((self.sums[ends] - self.sums[starts]) * back[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, hash) of every word, A-Z in lower case, in text order."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of every word in text order; `between` tells for each byte if it separates words."""
     if not len(data):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    word = ~IS_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    word = ~between[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
     filled = offsets[:-1] < offsets[1:]
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     first[heads], last[tails] = word[heads], word[tails]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(text index, hash) of every word, A-Z in lower case, in text order."""
+    starts, ends = word_spans(data, offsets, between)
     return np.searchsorted(offsets, starts, "right") - 1, PrefixHash(data, True).of(starts, ends)
 
 
