@@ -1,8 +1,8 @@
 """Rank documents for text queries by their terms, skipping blocks of documents by exact bounds.
 
 Documents are read in chunks. In each, a term's posting list is split into blocks of
-similar documents, and a block's summary holds, for every term, the greatest value among
-its documents. The summary's score for a query is therefore at least that of any document
+similar documents, and a block's summary holds, for every term of the queries that open
+the list, the greatest value among its documents. The summary's score for a query is therefore at least that of any document
 in the block, so a block is skipped only if its summary stays below the score that the
 query's last place is known to need. Lists whose terms together can't reach that score
 aren't opened: a document that belongs among the best also stands in another list.
@@ -115,11 +115,12 @@ def _search(items: list[tuple[np.ndarray, np.ndarray]], floors: np.ndarray, weig
         for t, askers in lists.items():
             held = postings[ends[t] : ends[t + 1]]
             heads = np.flatnonzero(np.diff(group[held], prepend=-1))
-            summary = np.maximum.reduceat(values[held], heads, axis=0)
+            together = np.unique(np.concatenate([items[item][0] for item in askers]))
+            summary = np.maximum.reduceat(values[np.ix_(held, together)], heads, axis=0)
             block = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(held)))
             for item in askers:
                 own, factor = items[item]
-                found.setdefault(item, []).append(held[(summary[:, own] @ factor >= max(1, least[item]))[block]])
+                found.setdefault(item, []).append(held[(summary[:, np.searchsorted(together, own)] @ factor >= max(1, least[item]))[block]])
         place = pc.rank(ids, "ascending", null_placement="at_end", tiebreaker="first").to_numpy()
         for item, parts in found.items():
             rows = np.unique(np.concatenate(parts))
