@@ -3,8 +3,9 @@
 Markup is stripped first. Every block of text becomes a line, links count for nothing, and
 borders between parts of a page leave blank lines. Then the characters in a window that
 slides over the lines are summed. Where the sum surges, the main text has begun after the
-last blank line; it ends at the blank line where the sum dives. All lines between, short
-ones too, belong to it. What lies outside `article` or `main` counts only on pages without text in them.
+last blank line; it ends at the blank line where the sum dives, or after lines that are
+mostly links. All lines between, short ones too, belong to it. What lies outside `article`
+or `main` counts only on pages without text in them.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ SHARE = 0.2
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|iframe|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[a-z/!?][^>]*>", re.IGNORECASE | re.DOTALL)
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^<>\"']+|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<[a-z/!?][^>]{0,1000}>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
 
 # Elements that end a line, and those among them that separate parts of a page.
-_PARTS = {"body", "div", "section", "table", "td", "ul", "ol", "dl", "hr"}
-_BLOCKS = _PARTS | {"address", "blockquote", "caption", "center", "dd", "details", "dt", "fieldset", "figcaption", "figure",
+_PARTS = {"body", "div", "section", "table", "td", "hr"}
+_LISTS = {"ul", "ol", "dl"}
+_BLOCKS = _PARTS | _LISTS | {"address", "blockquote", "caption", "center", "dd", "details", "dt", "fieldset", "figcaption", "figure",
                     "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "summary", "tbody", "tfoot", "th", "thead", "tr"}
 _ARTICLES = {"article", "main"}
 # Elements that hold no main text, whatever they are called.
@@ -68,6 +70,7 @@ def _named_other(attributes: str) -> bool:
 def text_lines(html: str, strict: bool = True) -> list[tuple[str, int]]:
     """(text, characters outside links) of every line of a page; blank lines between its parts.
 
+    The blank lines around lists have -1 characters: they separate lists of links only.
     Elements are left out by what they are and, if `strict`, by their class, id or role.
     Pages with all their text in one form, or with misleading names, need it off.
     An element that is never closed is not left out.
@@ -83,12 +86,12 @@ def text_lines(html: str, strict: bool = True) -> list[tuple[str, int]]:
     if len(lower) != len(html):  # some letters have a longer lower case
         lower = html.translate(_LOWER)
 
-    def end_line(blank: int = 0) -> None:
+    def end_line(blank: int = 0, weight: int = 0) -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
             lines.append((text, max(0, len(text) - linked), article is not None))
-        lines.extend([("", 0, article is not None)] * blank)
+        lines.extend([("", weight, article is not None)] * blank)
         parts.clear()
         linked = 0
 
@@ -134,29 +137,33 @@ def text_lines(html: str, strict: bool = True) -> list[tuple[str, int]]:
         if name == "br":
             parts.append(" ")
         elif name in _BLOCKS or name in _ARTICLES or name in _OTHER:
-            end_line(name in _PARTS and article is None)
+            end_line(name in _PARTS | _LISTS and article is None, -(name in _LISTS))
     if left_out is None:
         parts.append(unescape(html[at:]))
     end_line()
-    marked = any(weight for _, weight, inside in lines if inside)
+    marked = any(weight > 0 for _, weight, inside in lines if inside)
     return [(text, weight) if inside or not marked else ("", 0) for text, weight, inside in lines]
 
 
 def between_surge_and_dive(lines: list[tuple[str, int]]) -> list[str]:
     """The lines of the main text."""
-    weights = [weight for _, weight in lines]
+    weights = [max(0, weight) for _, weight in lines]
     if not any(weights):  # all text is in links
         weights = [len(text) for text, _ in lines]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(lines))]
     level = min(SURGE, max(sums, default=0) / 2)
     stretches: list[list[int]] = []
     inside = False
-    for i, (text, _) in enumerate(lines):
+    unlinked = 0  # characters outside links, less those in them, in the last stretch
+    for i, (text, weight) in enumerate(lines):
         if text and not inside:
             stretches.append([])
+            unlinked = 0
         if text:
             stretches[-1].append(i)
-        inside = bool(text) or (inside and sums[i] >= level)
+            unlinked += 2 * weights[i] - len(text)
+        goes_on = sums[i] >= level or (weight < 0 and i + 1 < len(lines) and 2 * weights[i + 1] >= max(1, len(lines[i + 1][0])))
+        inside = bool(text) or (inside and unlinked >= 0 and goes_on)
     stretches = [stretch for stretch in stretches if max(sums[i] for i in stretch) >= level]
     totals = [sum(weights[i] for i in stretch) for stretch in stretches]
     least = SHARE * max(totals, default=0)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamweave.llm.collocations import mine_phrases
 from streamweave.llm.languages import identify_languages, learn_languages
 from streamweave.llm.line_templates import drop_repeated_lines
 from streamweave.llm.main_text import main_text
@@ -110,3 +111,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, to find where its text has leaked."""
     return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
