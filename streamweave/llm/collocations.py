@@ -29,6 +29,7 @@ BETWEEN_WORDS = ENDS_PIECE | np.isin(np.arange(256), np.frombuffer(b" \t", np.ui
 TASK_WORDS = 1 << 21
 BITMAP_WORDS = 1 << 21
 TRIE_PHRASES = 1 << 17
+RANKED_SHARES = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -199,20 +200,24 @@ def _state_counts(trie: Trie, longest: int) -> Callable[[Iterator[pa.RecordBatch
     return read
 
 
-def _best_by_hash(words: DataFrame, pairs: DataFrame, triples: DataFrame, count: int, share: int) -> DataFrame:
+def _best_by_hash(words: DataFrame, pairs: DataFrame, triples: DataFrame, count: int, inside_share: int) -> DataFrame:
     """(language, w1, w2, w3) of phrases that may be among the best of their language; w3 is 0 in pairs."""
     left = words.select(F.col("key").alias("left"), F.col("left").alias("language"), F.col("f").alias("f_left"))
     right = words.select(F.col("key").alias("right"), F.col("f").alias("f_right"))
     pairs = stored(pairs.join(left, "left").join(right, "right"), "counted-pairs")
     longer = triples.select(F.explode(F.array("left", "right")).alias("key"), "f").groupBy("key").agg(F.max("f").alias("f_longer"))
-    kept = pairs.join(longer, "key", "left").where(F.col("f_longer").isNull() | (100 * F.col("f_longer") < share * F.col("f")))
+    kept = pairs.join(longer, "key", "left").where(F.col("f_longer").isNull() | (100 * F.col("f_longer") < inside_share * F.col("f")))
     head = pairs.select(F.col("key").alias("left"), "language", F.col("left").alias("w1"), F.col("right").alias("w2"), F.col("f").alias("f_12"), F.col("f_left").alias("f_1"))
     tail = pairs.select(F.col("key").alias("right"), F.col("right").alias("w3"), F.col("f").alias("f_23"), F.col("f_right").alias("f_3"))
     scored = kept.select("language", F.col("left").alias("w1"), F.col("right").alias("w2"), F.lit(0).cast("long").alias("w3"), "f", _score("f", "f_left", "f_right").alias("score"))
     scored = scored.unionByName(triples.join(head, "left").join(tail, "right").select(
         "language", "w1", "w2", "w3", "f", F.least(_score("f", "f_1", "f_23"), _score("f", "f_12", "f_3")).alias("score")))
-    order = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("f"))
-    return scored.withColumn("place", F.rank().over(order)).where(F.col("place") <= count).select("language", "w1", "w2", "w3")
+    # A language's best are among the best of its shares, so that no task sorts a whole language.
+    share = F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(RANKED_SHARES))
+    for groups in (["language", share], ["language"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("f"))
+        scored = scored.withColumn("place", F.rank().over(order)).where(F.col("place") <= count).drop("place")
+    return scored.select("language", "w1", "w2", "w3")
 
 
 def _counted(texts: DataFrame, asked: pa.Table) -> DataFrame:
