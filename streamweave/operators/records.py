@@ -73,24 +73,29 @@ def join_profiles(
     profiles: DataFrame,
     transactions: DataFrame,
     how: str = "inner",
+    also: str | None = None,
 ) -> DataFrame:
     """Pair every transaction row with every profile row of the same id.
 
     Ids compare exactly and NULL never matches. Both join keys are dropped, as the
     consumer does. Repeated profile rows multiply the output; that is the
     consumer's rule and is kept. Spark infers NOT NULL on the keys, so NULL ids
-    are filtered before the shuffle.
+    are filtered before the shuffle. Rows pair up only if they have the same value in the
+    column `also`, where one is given.
     """
     p = profiles.alias("p")
     t = transactions.alias("t")
-    return p.join(t, F.col("p.uuid") == F.col("t.profile_uuid"), how)
+    same = F.col("p.uuid") == F.col("t.profile_uuid")
+    return p.join(t, same & (F.col(f"p.{also}") == F.col(f"t.{also}")) if also else same, how)
 
 
-def enriched(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
+def enriched(profiles: DataFrame, transactions: DataFrame, also: str | None = None) -> DataFrame:
     """The consumer's enrichment: eight columns, both keys dropped."""
+    extra = [also] if also else []
     joined = join_profiles(
-        profiles.select("uuid", "full_name", "email", "phone", "address"),
-        transactions.select(*TRANSACTION_FIELDS),
+        profiles.select("uuid", "full_name", "email", "phone", "address", *extra),
+        transactions.select(*TRANSACTION_FIELDS, *extra),
+        also=also,
     )
     return joined.select(
         *[F.col(f"p.{c}").alias(c) for c in ["full_name", "email", "phone", "address"]],

@@ -15,7 +15,7 @@ from streamweave.plans.curated import clean_transactions, current_rows, enrich_l
 from streamweave.plans.feed import POSITION, validated
 from streamweave.schemas import ENRICHED_FIELDS, KEY_FIELD
 from streamweave.session import new_work_dir
-from streamweave.sinks.stores import AppendStore, KeyedStore
+from streamweave.sinks.stores import AppendStore, KeyedStore, new_run
 from streamweave.sinks.tables import write_table
 from streamweave.sources.tables import read_table
 from streamweave.streaming.consumer import BothStores
@@ -68,8 +68,8 @@ def replay_offsets(spark: SparkSession, data_dir: str, ranges: dict[int, tuple[i
                    stores: BothStores | None = None) -> DataFrame:
     """Deliver the transactions sent in the given offsets once more, wherever their owners were sent.
 
-    `ranges` holds, per topic partition, a start and an end offset, the end left out. Give
-    `stores` a run number of its own, so that the rows don't replace another run's batch.
+    `ranges` holds, per topic partition, a start and an end offset, the end left out. Every
+    replay adds to the stores, unless they have a run number to replace that run's rows.
     """
     inside = [(F.col("partition") == p) & (F.col("offset") >= start) & (F.col("offset") < end)
               for p, (start, end) in ranges.items()]
@@ -100,13 +100,14 @@ def missing_transactions(expected: DataFrame, append: DataFrame, keyed: DataFram
 def backfill_missing_transactions(spark: SparkSession, data_dir: str, stores: BothStores | None = None) -> DataFrame:
     """Deliver enriched transactions that never reached a store to each store that lacks them.
 
-    `stores` are the targets, by default new ones that hold the missing rows alone. Give them
-    a run number of its own, as for a replay.
+    `stores` are the targets, by default new ones that hold the missing rows alone. Every
+    call adds to them, as a replay does.
     """
     missing = write_table(missing_transactions(
         enrich_latest_profile(spark, data_dir), read_table(spark, data_dir, "append_store"),
         read_table(spark, data_dir, "keyed_store")), "missing_transactions")
     stores = stores or new_stores(spark, "backfill")
-    stores.append.append(missing.where("missing_in != 'keyed'"), 0, stores.run)
-    stores.keyed.upsert(missing.where("missing_in != 'append'"), 0, stores.run)
+    run = new_run() if stores.run is None else stores.run
+    stores.append.append(missing.where("missing_in != 'keyed'"), 0, run)
+    stores.keyed.upsert(missing.where("missing_in != 'append'"), 0, run)
     return missing

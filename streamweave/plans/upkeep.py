@@ -9,7 +9,7 @@ from streamweave.operators.latest import latest_per_key
 from streamweave.plans.curated import clean_transactions, latest_profiles, profile_versions
 from streamweave.schemas import CONTACT_FIELDS, KEY_FIELD, KEYED_FIELDS
 from streamweave.session import new_work_dir, use_utc
-from streamweave.sinks.stores import BASE_BATCH, BATCH, RUN, KeyedStore
+from streamweave.sinks.stores import BASE_BATCH, BATCH, RUN, KeyedStore, new_run
 from streamweave.sinks.tables import write_table
 from streamweave.sources.tables import read_table
 
@@ -57,11 +57,12 @@ def profile_history_merge(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def refresh_keyed_contacts(spark: SparkSession, data_dir: str, store: KeyedStore | None = None,
-                           run: int = 0) -> DataFrame:
+                           run: int | None = None) -> DataFrame:
     """The keyed table with its owners' current contact details; `refreshed` tells what changed.
 
     The feed's curated transactions tell who owns a row. Changed rows are written to `store`
-    as a batch of the given run, by default to a new store.
+    as a batch of the given run, by default a new one, so that they replace what earlier runs
+    wrote. Without a store they go to a new one.
     """
     use_utc(spark)
     owners = clean_transactions(spark, data_dir).select(KEY_FIELD, "profile_uuid")
@@ -74,7 +75,8 @@ def refresh_keyed_contacts(spark: SparkSession, data_dir: str, store: KeyedStore
               for c in KEYED_FIELDS]
     changed = found & ~F.col("now").eqNullSafe(F.struct(*CONTACT_FIELDS))
     rows = write_table(joined.select(*fields, changed.alias("refreshed")), "refreshed_contacts")
-    (store or KeyedStore(new_work_dir(spark, "keyed_store"))).upsert(rows.where("refreshed"), 0, run)
+    (store or KeyedStore(new_work_dir(spark, "keyed_store"))).upsert(
+        rows.where("refreshed"), 0, new_run() if run is None else run)
     return rows
 
 

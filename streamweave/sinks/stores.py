@@ -17,6 +17,7 @@ such an append is at-least-once, since a replayed batch cannot be recognized.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ RUN, BATCH = "run_seq", "batch_id"
 BASE_BATCH = -1
 
 
+def new_run() -> int:
+    """A number for a run of its own; runs started later have greater ones."""
+    return time.time_ns() // 1_000_000
+
+
 def _with_batch(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(RUN, LongType()), StructField(BATCH, LongType())])
 
@@ -86,6 +92,10 @@ class AppendStore:
             )
         return spark.read.schema(_with_batch(ENRICHED_SCHEMA)).parquet(self.path).select(*ENRICHED_FIELDS)
 
+    def ensure(self, spark: SparkSession) -> None:
+        """Create the table if it is absent; rows in it stay."""
+        self.append(spark.createDataFrame([], ENRICHED_SCHEMA), BASE_BATCH)
+
     def load_existing(self, rows: DataFrame) -> None:
         """Import rows that predate the first micro-batch, as the base batch."""
         self.append(rows, BASE_BATCH)
@@ -131,6 +141,10 @@ class KeyedStore:
         latest = latest_per_key(stored, [KEY_FIELD], [RUN, BATCH], values)
         return latest.select(*KEYED_FIELDS)
 
+    def ensure(self, spark: SparkSession) -> None:
+        """Create the table if it is absent; rows in it stay."""
+        self.upsert(spark.createDataFrame([], ENRICHED_SCHEMA), BASE_BATCH)
+
     def load_existing(self, rows: DataFrame) -> None:
         """Import a keyed table's rows as the base batch."""
         self.upsert(rows.select(*KEYED_FIELDS), BASE_BATCH)
@@ -149,7 +163,7 @@ def rejected_count(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class AuditLog:
-    """One row per completed (sink, run, batch id) write with the rows it carried.
+    """One row per completed (sink, run, batch id) write: the rows written, and those the store rejected.
 
     Each entry is its own partition, written with dynamic overwrite, so a replayed
     batch leaves one entry.
@@ -163,11 +177,12 @@ class AuditLog:
             StructField(RUN, LongType()),
             StructField(BATCH, LongType()),
             StructField("rows_written", LongType()),
+            StructField("rows_rejected", LongType()),
         ]
     )
 
-    def record(self, spark: SparkSession, sink: str, batch_id: int, rows: int, run: int = 0) -> None:
-        entry = spark.createDataFrame([(sink, int(run), int(batch_id), int(rows))], self.SCHEMA)
+    def record(self, spark: SparkSession, sink: str, batch_id: int, rows: int, run: int = 0, rejected: int = 0) -> None:
+        entry = spark.createDataFrame([(sink, int(run), int(batch_id), int(rows), int(rejected))], self.SCHEMA)
         (
             entry.coalesce(1)
             .write.mode("overwrite")
@@ -177,7 +192,7 @@ class AuditLog:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.SCHEMA).parquet(self.path).select("sink", "batch_id", "rows_written")
+        return spark.read.schema(self.SCHEMA).parquet(self.path).select(*self.SCHEMA.fieldNames())
 
 
 # Names of the two output tables in a catalog namespace.

@@ -8,6 +8,7 @@ reader keeps one row per position.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,27 +41,36 @@ class TopicSource:
 
     format "kafka" subscribes to a broker topic (servers are required);
     any file format ("parquet", ...) reads a folder, or a pattern of folders and files, with the
-    topic columns, the offline stand-in for a broker. Positions start at "earliest"
-    or "latest"; `max_per_trigger` caps records (Kafka) or files (folders) per
-    micro-batch.
+    topic columns, the offline stand-in for a broker. A broker's topic is read from
+    "earliest", "latest" or a map of offsets, which must name every partition (-2 is its
+    first offset, -1 its end). `max_per_trigger` caps records (Kafka) or files (folders)
+    per micro-batch.
     """
 
     topic: str = DEFAULT_TOPIC
     format: str = "parquet"
     path: str | None = None
     servers: str | None = None
-    starting_offsets: str = "earliest"
+    starting_offsets: str | dict[int, int] = "earliest"
     max_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
 
 
+def start_option(source: TopicSource) -> str:
+    """The start positions as a broker's reader takes them."""
+    if isinstance(source.starting_offsets, dict):
+        return json.dumps({source.topic: {str(partition): offset for partition, offset in source.starting_offsets.items()}})
+    if source.starting_offsets not in ("earliest", "latest"):
+        raise ValueError(f"a topic starts at earliest, latest or given offsets, not at {source.starting_offsets!r}")
+    return source.starting_offsets
+
+
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The topic as an unbounded table with the seven message columns.
 
-    A broker delivers each position once. A landed folder may repeat a position,
-    so folder streams drop repeated positions with streaming dedupe state (exact, no
-    time bound: message times are not monotonic, so a watermark would drop copies
-    and late messages alike).
+    A broker delivers each position once; a landed folder may repeat some. Rows derived
+    from it drop them with `once_in_stream`, best after parsing, so that no payload is
+    shuffled for it.
     """
     if source.format == "kafka":
         if not source.servers:
@@ -69,7 +79,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.servers)
             .option("subscribe", source.topic)
-            .option("startingOffsets", source.starting_offsets)
+            .option("startingOffsets", start_option(source))
         )
         if source.max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(source.max_per_trigger))
@@ -85,5 +95,13 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
     for key, value in source.options.items():
         reader = reader.option(key, value)
-    stream = reader.load(source.path).where(F.col("topic") == F.lit(source.topic))
-    return stream.dropDuplicates(POSITION)
+    return reader.load(source.path).where(F.col("topic") == F.lit(source.topic))
+
+
+def once_in_stream(rows: DataFrame) -> DataFrame:
+    """Drop rows of one topic whose position was seen before.
+
+    The state is exact and has no time bound: message times are not monotonic, so a
+    watermark would drop copies and late messages alike.
+    """
+    return rows.dropDuplicates(POSITION[1:])

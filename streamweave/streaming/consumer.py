@@ -8,16 +8,17 @@ emitted once, in the micro-batch where its later half arrives. Message
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from streamweave.operators.records import enrich_messages
-from streamweave.schemas import ENRICHED_SCHEMA
-from streamweave.sinks.stores import AppendStore, AuditLog, KeyedStore
-from streamweave.sources.topic import TopicSource, read_topic_stream
+from streamweave.operators.records import enriched, profile_rows, transaction_rows
+from streamweave.schemas import KEY_FIELD
+from streamweave.sinks.stores import AppendStore, AuditLog, KeyedStore, ensure_sink_tables, new_run, refresh_sink_tables
+from streamweave.sources.topic import POSITION, TopicSource, once_in_stream, read_topic_stream
 from streamweave.streaming.runner import (
     DEFAULT_DEADLINE_S,
     DEFAULT_TRIGGER,
@@ -28,8 +29,11 @@ from streamweave.streaming.runner import (
     with_trigger,
 )
 
+# Over how many state partitions the transactions of one owner spread.
+OWNER_SALTS = 8
 
-def start_positions_latest(messages: DataFrame, start_time) -> DataFrame:
+
+def start_positions_latest(messages: DataFrame, start_time: dt.datetime) -> DataFrame:
     """Per topic partition, one past the greatest offset sent before `start_time`.
 
     This models a first start at 'latest' on a landed copy of the topic: what was in
@@ -42,6 +46,20 @@ def start_positions_latest(messages: DataFrame, start_time) -> DataFrame:
     )
 
 
+def start_positions(messages: DataFrame, position: str | dict[int, int], start_time: dt.datetime | None = None) -> DataFrame:
+    """(partition, start_offset) for a landed topic: `earliest`, `latest` as of `start_time`, or given offsets.
+
+    Partitions that a map of offsets leaves out are read from their first offset.
+    """
+    if isinstance(position, dict):
+        return messages.sparkSession.createDataFrame(list(position.items()), "partition int, start_offset long")
+    if position == "earliest":
+        return messages.groupBy("partition").agg(F.min("offset").alias("start_offset"))
+    if position == "latest" and start_time is not None:
+        return start_positions_latest(messages, start_time)
+    raise ValueError(f"a start is earliest, latest with a time, or offsets by partition, not {position!r}")
+
+
 def resolve_start(spark: SparkSession, checkpoint: str, proposed: DataFrame) -> DataFrame:
     """The saved start positions of a checkpoint, or `proposed`, saved on first start.
 
@@ -58,47 +76,75 @@ def resolve_start(spark: SparkSession, checkpoint: str, proposed: DataFrame) ->
 def positioned_stream(spark: SparkSession, source: TopicSource, starts: DataFrame | None) -> DataFrame:
     """The topic stream from the given per-partition start positions (all messages if None).
 
-    The positions table has one row per topic partition, so it is broadcast.
+    The positions table has one row per topic partition at most, so it is broadcast. A
+    partition without one, such as one added later, is read whole.
     """
     stream = read_topic_stream(spark, source)
     if starts is None:
         return stream
-    joined = stream.join(F.broadcast(starts), "partition")
-    return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    joined = stream.join(F.broadcast(starts), "partition", "left")
+    return joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop("start_offset")
+
 
+def salted(profiles: DataFrame, transactions: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a stream join with a column `salt` that both must agree on.
 
-def enriched_stream(messages: DataFrame, min_amount: int | None = None) -> DataFrame:
-    """The consumer's enrichment over a message stream, optionally only large amounts."""
-    return enrich_messages(messages, min_amount=min_amount)
+    Streams get no adaptive splitting, and all rows of a key share one state partition. A
+    transaction's salt comes from its position, and profiles, of which an owner has few, are
+    copied to every salt; so one owner's transactions spread over `salts` partitions.
+    """
+    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    return (profiles.withColumn("salt", copies),
+            transactions.withColumn("salt", F.pmod(F.xxhash64(*POSITION[1:]), F.lit(salts)).cast("int")))
+
+
+def enriched_stream(messages: DataFrame, min_amount: int | None = None, salts: int = OWNER_SALTS,
+                    repeats: bool = True) -> DataFrame:
+    """The consumer's enrichment over a message stream, optionally only large amounts.
+
+    Messages are parsed before repeated positions are dropped, so payloads aren't shuffled.
+    A broker's topic has no repeats; without them, no positions are kept in state.
+    """
+    transactions = transaction_rows(messages).where(F.col("profile_uuid").isNotNull())
+    if min_amount is not None:
+        transactions = transactions.where(F.col("amount") >= F.lit(min_amount))
+    profiles = profile_rows(messages).where(F.col("uuid").isNotNull())
+    if repeats:
+        profiles, transactions = once_in_stream(profiles), once_in_stream(transactions)
+    return enriched(*salted(profiles, transactions, salts), also="salt")
 
 
 @dataclass
 class BothStores:
     """foreachBatch target: each micro-batch computed once, then appended, upserted and audited.
 
-    The batch is persisted for its two writes and released afterwards. An audit row
-    is written only after its store write succeeded. Rows with a NULL
-    transaction_id go to the append table only and count as rejected by the keyed one.
+    The batch is persisted for its two writes and released afterwards; the first of them
+    counts its rows. An audit row is written only after its store write succeeded. Rows with
+    a NULL transaction_id go to the append table only and count as rejected by the keyed one.
+
+    A run's batches replace those with the same run number and batch id. Without a number,
+    every call is a run of its own and adds to what is stored.
     """
 
     append: AppendStore
     keyed: KeyedStore
     audit: AuditLog | None = None
-    run: int = 0
+    run: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        run = new_run() if self.run is None else self.run
+        counts = Observation()
         rows = batch.persist()
         try:
-            counts = rows.agg(
-                F.count(F.lit(1)).alias("all"), F.count("transaction_id").alias("keyed")
-            ).first()
-            self.append.append(rows, batch_id, self.run)
+            counted = rows.observe(counts, F.count(F.lit(1)).alias("all"), F.count(KEY_FIELD).alias("keyed"))
+            self.append.append(counted, batch_id, run)
+            offered, keyed = counts.get.get("all", 0), counts.get.get("keyed", 0)
             if self.audit:
-                self.audit.record(spark, "append", batch_id, counts["all"], self.run)
-            self.keyed.upsert(rows, batch_id, self.run)
+                self.audit.record(spark, "append", batch_id, offered, run)
+            self.keyed.upsert(rows, batch_id, run)
             if self.audit:
-                self.audit.record(spark, "keyed", batch_id, counts["keyed"], self.run)
+                self.audit.record(spark, "keyed", batch_id, keyed, run, offered - keyed)
         finally:
             rows.unpersist()
 
@@ -112,19 +158,31 @@ def consume(
     deadline_s: float | None = DEFAULT_DEADLINE_S,
     starts: DataFrame | None = None,
     name: str = "consume_to_both_stores",
+    namespace: str | None = None,
 ):
-    """Run the consumer into both stores, then stop it.
+    """Create absent tables, run the consumer into both stores, then stop it.
 
     Without a trigger it processes all that is there, however long that takes; with one
-    it ends at the deadline, or once its input is drained.
+    it ends at the deadline, or once its input is drained. With a `namespace`, file-backed
+    stores are also tables in it, which show the new rows afterwards. `starts` has the start
+    position of partitions; those of the first start are saved and hold for later ones.
     """
-    messages = positioned_stream(spark, source, starts)
-    enriched = enriched_stream(messages)
-    guard_checkpoint(spark, checkpoint, plan_fingerprint(name, ENRICHED_SCHEMA.json(), {"topic": source.topic}))
+    if namespace:
+        ensure_sink_tables(spark, namespace, stores.append.path, stores.keyed.path)
+    else:
+        stores.append.ensure(spark)
+        stores.keyed.ensure(spark)
+    if starts is not None:
+        starts = resolve_start(spark, checkpoint, starts)
+    enriched_rows = enriched_stream(positioned_stream(spark, source, starts), repeats=source.format != "kafka")
+    guard_checkpoint(spark, checkpoint, plan_fingerprint(name, enriched_rows))
     stores = replace(stores, run=run_sequence(spark, checkpoint))
-    writer = enriched.writeStream.foreachBatch(stores).option("checkpointLocation", checkpoint).queryName(name)
-    query = with_trigger(writer, trigger).outputMode("append").start()
-    return run_bounded(query, deadline_s if trigger else None)
+    writer = enriched_rows.writeStream.foreachBatch(stores).option("checkpointLocation", checkpoint).queryName(name)
+    try:
+        return run_bounded(with_trigger(writer, trigger).outputMode("append").start(), deadline_s if trigger else None)
+    finally:
+        if namespace:
+            refresh_sink_tables(spark, namespace)
 
 
 def stream_to_folder(
@@ -136,14 +194,13 @@ def stream_to_folder(
     trigger: str | None = None,
     deadline_s: float | None = None,
     output_mode: str = "append",
-    settings: dict | None = None,
     stop_when_drained: bool = True,
 ):
     """Write a stream to a Parquet folder (exactly once via the sink's log) and run it bounded.
 
-    `settings` are those that change the result: a restart with others is refused.
+    A restart with another plan or folder is refused.
     """
-    guard_checkpoint(spark, checkpoint, plan_fingerprint(name, stream.schema.json(), {"path": path, **(settings or {})}))
+    guard_checkpoint(spark, checkpoint, plan_fingerprint(name, stream, {"path": path, "mode": output_mode}))
     writer = (
         stream.writeStream.format("parquet")
         .option("path", path)

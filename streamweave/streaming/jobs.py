@@ -20,12 +20,14 @@ from streamweave.plans import inputs
 from streamweave.plans.curated import current_rows
 from streamweave.schemas import CONTACT_FIELDS, DEFAULT_TOPIC, TRANSACTION_FIELDS, TRANSACTION_TYPES
 from streamweave.session import new_work_dir, use_utc
-from streamweave.sources.topic import TopicSource, read_topic_stream
+from streamweave.sources.topic import TopicSource, once_in_stream, read_topic_stream
 from streamweave.streaming.consumer import (
+    OWNER_SALTS,
     enriched_stream,
     positioned_stream,
     resolve_start,
-    start_positions_latest,
+    salted,
+    start_positions,
     stream_to_folder,
 )
 from streamweave.streaming.runner import (
@@ -57,7 +59,7 @@ def topic_stream_source(spark: SparkSession, data_dir: str, work_dir: str | None
                         source: TopicSource | None = None) -> DataFrame:
     """The feed topic as an unbounded table, each message once, landed to a folder and read back."""
     out, ckpt = _work(spark, "topic_stream_source", work_dir)
-    stream = read_topic_stream(spark, source or feed_source(data_dir))
+    stream = once_in_stream(read_topic_stream(spark, source or feed_source(data_dir)))
     stream_to_folder(spark, stream, out, ckpt, "topic_stream_source")
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -76,29 +78,28 @@ def large_transaction_alerts_stream(spark: SparkSession, data_dir: str, work_dir
     """Alerts for enriched transactions of at least `min_amount`, as soon as both halves arrived."""
     out, ckpt = _work(spark, "large_transaction_alerts", work_dir)
     stream = enriched_stream(read_topic_stream(spark, source or feed_source(data_dir)), min_amount=min_amount)
-    stream_to_folder(spark, stream, out, ckpt, "large_transaction_alerts_stream", settings={"min_amount": min_amount})
+    stream_to_folder(spark, stream, out, ckpt, "large_transaction_alerts_stream")
     return spark.read.schema(stream.schema).parquet(out)
 
 
 def starting_offsets_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                             start_time: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
-                            position: str = "latest") -> DataFrame:
+                            position: str | dict[int, int] = "latest") -> DataFrame:
     """First start at the latest offsets: messages already in the topic at `start_time` are skipped.
 
-    With `position='earliest'` every message is read. The resolved positions are
-    saved next to the checkpoint, and a restart reuses them.
+    With `position='earliest'` every message is read, and a map gives the start offset of
+    each partition. The resolved positions are saved next to the checkpoint, and a restart
+    reuses them.
     """
     out, ckpt = _work(spark, "starting_offsets_latest", work_dir)
-    feed = inputs.raw_feed(spark, data_dir)
-    first = feed.groupBy("partition").agg(F.min("offset").alias("start_offset"))
-    starts = resolve_start(spark, ckpt, start_positions_latest(feed, start_time) if position == "latest" else first)
+    starts = resolve_start(spark, ckpt, start_positions(inputs.raw_feed(spark, data_dir), position, start_time))
     stream = enriched_stream(positioned_stream(spark, feed_source(data_dir), starts))
     stream_to_folder(spark, stream, out, ckpt, "starting_offsets_latest")
     return spark.read.schema(stream.schema).parquet(out)
 
 
 def _transactions_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
-    return transaction_rows(read_topic_stream(spark, source), keep=["timestamp"])
+    return once_in_stream(transaction_rows(read_topic_stream(spark, source), keep=["timestamp"]))
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -109,7 +110,8 @@ def stream_dedupe_transactions(spark: SparkSession, data_dir: str, work_dir: str
     arrive arbitrarily late.
     """
     out, ckpt = _work(spark, "stream_dedupe_transactions", work_dir)
-    rows = _transactions_stream(spark, source or feed_source(data_dir)).where(F.col("transaction_id").isNotNull())
+    # Copies of a position have the same id, so they need no state of their own.
+    rows = transaction_rows(read_topic_stream(spark, source or feed_source(data_dir))).where(F.col("transaction_id").isNotNull())
     firsts = rows.dropDuplicates(["transaction_id"]).select(*TRANSACTION_FIELDS)
     stream_to_folder(spark, firsts, out, ckpt, "stream_dedupe_transactions")
     return spark.read.schema(firsts.schema).parquet(out)
@@ -128,7 +130,7 @@ def _keyed_updates(spark: SparkSession, stream: DataFrame, keys: list[str], out:
             .parquet(out)
         )
 
-    guard_checkpoint(spark, ckpt, plan_fingerprint(name, stream.schema.json(), {"keys": keys}))
+    guard_checkpoint(spark, ckpt, plan_fingerprint(name, stream, {"keys": keys}))
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", ckpt).outputMode("update")
     run_bounded(with_trigger(writer.queryName(name), trigger).start(), deadline_s)
     schema = StructType(stream.schema.fields + [StructField("batch_id", LongType())])
@@ -196,7 +198,7 @@ def stream_static_enrichment(spark: SparkSession, data_dir: str, work_dir: str |
     table_path = f"{base}/profiles"
     current_rows(spark, data_dir).select("uuid", *CONTACT_FIELDS).write.mode("overwrite").parquet(table_path)
     profiles = spark.read.parquet(table_path)
-    rows = transaction_rows(read_topic_stream(spark, source or feed_source(data_dir)))
+    rows = once_in_stream(transaction_rows(read_topic_stream(spark, source or feed_source(data_dir))))
     joined = rows.join(profiles, rows["profile_uuid"] == profiles["uuid"], "inner").select(
         "partition", "offset", "transaction_id", "amount", "transaction_date", "transaction_type", *CONTACT_FIELDS
     )
@@ -222,16 +224,14 @@ def time_bounded_stream_join(spark: SparkSession, data_dir: str, work_dir: str |
         lateness = f"{int(inputs.raw_feed(spark, data_dir).agg(span).first()[0] or 0) + 1} seconds"
     out, ckpt = _work(spark, "time_bounded_stream_join", work_dir)
     messages = read_topic_stream(spark, source or feed_source(data_dir))
-    profiles = profile_rows(messages, keep=["timestamp"]).where(F.col("uuid").isNotNull()).withWatermark(
-        "timestamp", lateness
-    )
-    transactions = transaction_rows(messages, keep=["timestamp"]).where(
-        F.col("profile_uuid").isNotNull()
-    ).withWatermark("timestamp", lateness)
+    profiles = once_in_stream(profile_rows(messages, keep=["timestamp"]).where(F.col("uuid").isNotNull()))
+    transactions = once_in_stream(transaction_rows(messages, keep=["timestamp"]).where(F.col("profile_uuid").isNotNull()))
+    profiles, transactions = (side.withWatermark("timestamp", lateness) for side in salted(profiles, transactions, OWNER_SALTS))
     p = profiles.alias("p")
     t = transactions.alias("t")
     cond = (
         (F.col("p.uuid") == F.col("t.profile_uuid"))
+        & (F.col("p.salt") == F.col("t.salt"))
         & (F.col("p.timestamp") >= F.col("t.timestamp") - F.expr(f"INTERVAL {bound}"))
         & (F.col("p.timestamp") <= F.col("t.timestamp") + F.expr(f"INTERVAL {bound}"))
     )

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import json
+import re
 import time
+from contextlib import redirect_stdout
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from streamweave.sinks.stores import new_run
+
 # Trigger of the consumer: process whatever has arrived once a minute.
 DEFAULT_TRIGGER = "1 minute"
 # Wall-clock budget of one bounded run, in seconds.
@@ -58,14 +63,32 @@ def run_sequence(spark: SparkSession, checkpoint: str) -> int:
     try:
         return spark.read.schema("run_seq long").json(marker).first()["run_seq"]
     except AnalysisException:
-        run = time.time_ns() // 1_000_000
+        run = new_run()
         spark.createDataFrame([(run,)], "run_seq long").coalesce(1).write.mode("overwrite").json(marker)
         return run
 
 
-def plan_fingerprint(name: str, schema_json: str, settings: dict) -> str:
-    """A digest of what a checkpoint's state depends on: query name, output schema, settings."""
-    text = json.dumps({"name": name, "schema": schema_json, "settings": settings}, sort_keys=True)
+def analyzed_plan(df: DataFrame) -> str:
+    """What a query computes, as text that is the same in every session.
+
+    Ids that Spark generates are left out, and so is where a stream comes from: a topic may
+    move, and batch sizes may change, while its query goes on.
+    """
+    conf, limit = df.sparkSession.conf, "spark.sql.debug.maxToStringFields"
+    before = conf.get(limit)
+    conf.set(limit, str(2**31 - 1))
+    try:
+        with redirect_stdout(io.StringIO()) as out:
+            df.explain(extended=True)
+    finally:
+        conf.set(limit, before)
+    plan = out.getvalue().split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
+    return re.sub(r"(_\d+)?#\d+L?", "", re.sub(r"StreamingRelation.*", "StreamingRelation", plan))
+
+
+def plan_fingerprint(name: str, stream: DataFrame, settings: dict | None = None) -> str:
+    """A digest of what a checkpoint belongs to: the query's name and plan, and settings outside the plan."""
+    text = json.dumps({"name": name, "plan": analyzed_plan(stream), "settings": settings or {}}, sort_keys=True)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamweave.operators.records import enrich_messages
 from streamweave.plans import curated, delivery, enrich, inputs, synthetic, upkeep
 from streamweave.schemas import CONTACT_FIELDS, ENRICHED_FIELDS, ENRICHED_SCHEMA, KEYED_FIELDS
-from streamweave.sinks.stores import KeyedStore
+from streamweave.sinks.stores import KeyedStore, new_run
 
 from tests.helpers import T0, bag, feed_frame, message, profile, transaction, write_feed
 
@@ -52,6 +52,24 @@ def test_backfill_finds_nothing_the_second_time(spark, feed_dir, scratch_dir):
     assert delivery.missing_transactions(got, append, stores.keyed.read(spark)).isEmpty()
 
 
+def test_replays_add_up(spark, feed_dir):
+    stores = delivery.new_stores(spark, "replay-test")
+    one = delivery.replay_offsets(spark, feed_dir, {0: (0, 100)}, stores).count()
+    two = delivery.replay_offsets(spark, feed_dir, {0: (0, 100)}, stores).count()
+    assert one == two > 0
+    assert stores.append.read(spark).count() == one + two
+    assert stores.keyed.read(spark).count() == stores.append.read(spark).where("transaction_id is not null").select("transaction_id").distinct().count()
+
+
+def test_refreshed_contacts_replace_those_of_a_later_run(spark, feed_dir, scratch_dir):
+    rows = spark.createDataFrame([("Ann", "old@example.com", "1", None, "t1", 7, T0, "debit")], ENRICHED_SCHEMA)
+    store = KeyedStore(f"{scratch_dir}/keyed")
+    store.upsert(rows, 5, new_run())
+    store.read(spark).write.parquet(f"{scratch_dir}/keyed_store.parquet")
+    upkeep.refresh_keyed_contacts(spark, feed_dir, store)
+    assert [(r.email, r.amount) for r in store.read(spark).collect()] == [("new@example.com", 7)]
+
+
 def test_contacts_are_refreshed_once(spark, feed_dir, scratch_dir):
     rows = [("Ann", "old@example.com", "1", None, tid, 7, T0, "debit") for tid in ("t1", "unknown")]
     spark.createDataFrame(rows, ENRICHED_SCHEMA).select(*KEYED_FIELDS).write.parquet(f"{scratch_dir}/keyed_store.parquet")

@@ -67,6 +67,9 @@ def test_generator_invariants_and_partition_independence(spark):
     assert sorted(r.run_id for r in p).count(1) == 0 and [r.run_id for r in p].count(2) == 1
     assert all(UUID4.match(r.uuid) and r.email.count("@") == 1 and "\n" in r.address for r in p)
     tx = synthetic.transactions_of_profiles(profiles).collect()
+    as_of = {r.run_id: r.as_of for r in runs.collect()}
+    assert all(dt.datetime(2026, 1, 1) <= t.transaction_date <= as_of[t.run_id] for t in tx)
+    assert len({t.transaction_date.month for t in tx}) == 6
     per_profile = {}
     for t in tx:
         per_profile[t.profile_uuid] = per_profile.get(t.profile_uuid, 0) + 1
