@@ -43,9 +43,13 @@ def _with_batch(schema: StructType) -> StructType:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, run: int = 0) -> None:
+    _write_batches(df.withColumn(RUN, F.lit(run).cast("long")).withColumn(BATCH, F.lit(batch_id).cast("long")), path)
+
+
+def _write_batches(df: DataFrame, path: str) -> None:
+    """Replace the batches that `df` has rows of; others stay."""
     (
-        df.withColumn(RUN, F.lit(run).cast("long")).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN, BATCH)
         .parquet(path)
@@ -80,6 +84,10 @@ class AppendStore:
             return
         _write_batch(rows, self.path, batch_id, run)
 
+    def replace_batches(self, rows: DataFrame) -> None:
+        """Write whole batches, told apart by their run and batch id; a folder is needed."""
+        _write_batches(rows.select(*ENRICHED_FIELDS, RUN, BATCH), self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.jdbc_url:
             return (
@@ -132,6 +140,10 @@ class KeyedStore:
             return
         _write_batch(keyed_rows(rows), self.path, batch_id, run)
 
+    def replace_batches(self, rows: DataFrame) -> None:
+        """Write whole batches, one row per key in each, told apart by their run and batch id; a folder is needed."""
+        _write_batches(rows.select(*KEYED_FIELDS, RUN, BATCH), self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for every key, its row from the latest run and batch that wrote it."""
         if self.format:
