@@ -8,10 +8,11 @@ free room finds that one in logarithmic time.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -49,12 +50,14 @@ class WordTokens:
         self.direct = all(self._letters(w.lower()) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in samples)
 
     def _letters(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def _add(self, words: list[str]) -> None:
         rest = []
         for word in words:
-            if self.direct and word.isalpha() and max(word) < "\u0250" and word.islower():
+            if self.direct and word.isalpha() and (word.isascii() or max(word) < "\u0250") and word.islower():
                 self.known[word] = array("I", self._letters(word)).tobytes()
             else:
                 rest.append(word)
@@ -66,14 +69,20 @@ class WordTokens:
         words = pc.ascii_split_whitespace(texts)
         counts = words.value_lengths().to_numpy()
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if len(self.known) > _KEPT_WORDS:
             self.known.clear()
         known = self.known
         new = [w for w in distinct if w not in known]
+        stems = []
         # Case and a full stop or comma after letters don't change how the rest is split.
-        stems = [w[:-1] if w[-1:] in (".", ",") and w[:-1].isalpha() else w for w in new]
-        stems = [w.lower() if w.isalpha() and max(w) < "\u0130" else w for w in stems]
+        for word in new:
+            stem = word[:-1] if word[-1:] in (".", ",") else word
+            if not stem.isalpha():
+                stem = word
+            elif stem.isascii() or max(stem) < "\u0130":
+                stem = stem.lower()
+            stems.append(stem)
         self._add([w for w in dict.fromkeys([*stems, ".", ","]) if w not in known])
         for word, stem in zip(new, stems, strict=True):
             known[word] = known[stem] if len(word) == len(stem) else known[stem] + known[word[-1]]
@@ -88,13 +97,17 @@ class WordTokens:
         return ids, np.concatenate([[0], ends])[np.cumsum(counts)]
 
 
-@lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
     """The tokenizer of this Python process, kept from task to task.
 
     Loading it anew for every task leaves memory behind that the process never gives back.
+    Functions and classes are shipped anew with every task, so it is kept in a module that
+    the process makes for it.
     """
-    return WordTokens(path)
+    kept = vars(sys.modules.setdefault("kept_word_tokens", ModuleType("kept_word_tokens")))
+    if kept.get("path") != path:
+        kept.update(path=path, tokens=WordTokens(path))
+    return kept["tokens"]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, length: int, end_id: int) -> DataFrame:
