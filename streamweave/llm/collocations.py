@@ -19,15 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamweave.llm.bitmaps import bitmap_of, may_be_in
 from streamweave.llm.storage import stored
 from streamweave.llm.texts import mix, text_slices, word_hashes, word_spans
 
 # Bytes that end a piece of text, and those that separate words.
 ENDS_PIECE = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 BETWEEN_WORDS = ENDS_PIECE | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
-# Words of text counted at once in a task, 64-bit words of a bitmap, and phrases of a trie at most.
+# Words of text counted at once in a task, and phrases of a trie at most.
 TASK_WORDS = 1 << 21
-BITMAP_WORDS = 1 << 21
 TRIE_PHRASES = 1 << 17
 RANKED_SHARES = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -51,20 +51,6 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]
             yield languages[first + row], word, follows, starts, ends, data
 
 
-def _may_be_in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return (bitmap[keys & np.uint64(len(bitmap) - 1)] >> (keys >> np.uint64(58))) & np.uint64(1) == 1
-
-
-def _bitmap(runs: DataFrame) -> np.ndarray:
-    """Which keys may be in a table: one bit for each, and no more than BITMAP_WORDS * 64 bits."""
-    size = min(BITMAP_WORDS, 1 << max(10, (runs.count() // 4).bit_length()))
-    found = runs.groupBy(F.col("key").bitwiseAND(size - 1).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, int(shiftrightunsigned(key, 58))))").alias("bits")).toArrow()
-    bitmap = np.zeros(size, np.uint64)
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def _run_counts(bitmaps: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(left, right, f) of runs with one word more than there are bitmaps.
 
@@ -81,7 +67,7 @@ def _run_counts(bitmaps: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]
             runs = np.ones(len(left), bool)
             for bitmap in bitmaps:
                 keys = _pair(left, right)
-                runs &= _may_be_in(bitmap, keys)
+                runs &= may_be_in(bitmap, keys)
                 left, right, runs = keys[:-1], keys[1:], runs[:-1] & runs[1:] & follows[: max(0, len(runs) - 1)]
             parts.append((left[runs], right[runs]))
             held += len(parts[-1][0])
@@ -260,9 +246,9 @@ def mine_phrases(docs: DataFrame, count: int = 2000, least: int = 10, inside_sha
     texts = docs.select(F.xxhash64(lang).alias("language"), F.col(text_col).alias("text"), lang.alias("lang"))
     words = _counted_runs(texts, [], 1, "words")
     frequent = words.where(F.col("f") >= least)
-    bitmaps = [_bitmap(frequent)]
+    bitmaps = [bitmap_of(frequent)]
     pairs = _counted_runs(texts, bitmaps, least, "pairs")
-    triples = _counted_runs(texts, [*bitmaps, _bitmap(pairs)], least, "triples")
+    triples = _counted_runs(texts, [*bitmaps, bitmap_of(pairs)], least, "triples")
     asked = stored(_best_by_hash(frequent, pairs, triples, count, inside_share), "best-phrases")
     blocks = -(-asked.count() // TRIE_PHRASES)
     found = docs.sparkSession.createDataFrame([], "language long, phrase string, a long, l long, r long, score long")

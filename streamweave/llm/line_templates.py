@@ -17,7 +17,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamweave.llm.storage import stored
+from streamweave.llm.bitmaps import split_by_keys
+from streamweave.llm.storage import WorkTables
 
 LEADING_WORDS = 3
 # Lines of fewer words must be equal but for fields with digits.
@@ -64,29 +65,31 @@ def _alike(words: Column, others: Column) -> Column:
     return F.when(F.size(words) >= LONG_LINE, differ * 3 <= F.size(words)).otherwise(differ * 5 <= fixed)
 
 
-def _template_lines(docs: DataFrame, parsed: DataFrame, text_col: str, mark: Column, min_docs: int) -> DataFrame:
+def _template_lines(docs: DataFrame, parsed: DataFrame, text_col: str, mark: Column, min_docs: int, tables: WorkTables) -> DataFrame:
     """(row, id, mark, line, selection): the lines like the most frequent one with the same selection."""
     spread = parsed.select(F.explode(F.array_distinct(F.flatten("selections"))).alias("selection"))
-    frequent = stored(spread.groupBy("selection").count().where(F.col("count") >= min_docs).select("selection"), "frequent-selections")
+    frequent = tables.store(spread.groupBy("selection").count().where(F.col("count") >= min_docs).select("selection"), "frequent-selections")
     at = parsed.select("row", "id", "mark", F.posexplode("selections").alias("line", "own")).select(
         "row", "id", "mark", "line", F.col("own")[0].alias("whole"), F.explode("own").alias("selection"))
-    at = stored(at.join(frequent, "selection"), "frequent-lines")
+    at = tables.store(at.join(frequent, "selection"), "frequent-lines")
 
     variants = at.groupBy("selection", "whole").agg(F.count("*").alias("n"), F.min(F.struct("mark", "line")).alias("place"))
     leaders = variants.groupBy("selection").agg(F.max(F.struct("n", "whole")).alias("most"), F.count("*").alias("variants"))
-    variants = stored(variants.join(leaders.where("variants > 1"), "selection").select(
+    variants = tables.store(variants.join(leaders.where("variants > 1"), "selection").select(
         "selection", "whole", F.col("most.whole").alias("leader"), "place"), "line-variants")
     # One place of each distinct line, to read its words from.
     places = variants.groupBy("whole").agg(F.min("place").alias("place")).groupBy("place.mark").agg(
         F.collect_list(F.struct("whole", "place.line")).alias("lines"))
+    places = places.checkpoint()
     texts = docs.where(F.col(text_col).isNotNull()).select(mark.alias("mark"), F.col(text_col).alias("text"))
+    texts, _ = split_by_keys(texts, F.col("mark"), places, "mark")
     words = texts.join(places, "mark").select(F.split("text", "\n").alias("text"), F.explode("lines").alias("at")).select(
         F.col("at.whole").alias("whole"), _words(F.get("text", F.col("at.line"))).alias("words")).dropDuplicates(["whole"])
-    words = stored(words, "variant-words")
+    words = tables.store(words, "variant-words")
     unlike = variants.where("whole <> leader").join(words, "whole").join(
         words.select(F.col("whole").alias("leader"), F.col("words").alias("others")), "leader").where(
         ~_alike(F.col("words"), F.col("others"))).select("selection", "whole")
-    return at.join(stored(unlike, "unlike-lines"), ["selection", "whole"], "left_anti")
+    return at.join(tables.store(unlike, "unlike-lines"), ["selection", "whole"], "left_anti")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -99,27 +102,39 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines go become empty. Rows without an id, and rows that share an id, are treated as
     any other; such rows lose the same lines if their texts are equal.
     """
+    tables = WorkTables(docs.sparkSession)
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("n_lines", "n_dropped")))
     mark = F.xxhash64(id_col, text_col)
-    parsed = stored(docs.where(F.col(text_col).isNotNull()).select(
+    parsed = tables.store(docs.where(F.col(text_col).isNotNull()).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), mark.alias("mark"),
         F.transform(F.split(text_col, "\n"), _selections).alias("selections")), "line-selections")
 
-    alike = _template_lines(docs, parsed, text_col, mark, min_docs)
+    alike = _template_lines(docs, parsed, text_col, mark, min_docs, tables)
     repeated = alike.groupBy("selection").agg(
         F.countDistinct("row").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("first")
     ).where(F.col("n") >= min_docs).select("selection", F.col("first.mark").alias("keeper"))
-    repeated = stored(repeated, "repeated-templates")
-    found = alike.join(repeated, "selection").where("mark <> keeper").groupBy("mark").agg(F.collect_set("line").alias("gone"))
+    repeated = tables.store(repeated, "repeated-templates")
+    found = alike.join(repeated, "selection").where("mark <> keeper").groupBy("mark").agg(
+        F.collect_set("line").alias("gone")).checkpoint()
+    tables.clear()
+
     # Qualified names keep the columns of `docs` apart from the operator's own.
-    own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    docs = docs.alias("docs")
     text = F.col(f"docs.`{text_col}`")
     lines = F.split(text, "\n")
-    gone = F.coalesce("found.gone", F.array().cast("array<int>"))
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(gone, i))
-    own[text_col] = F.when(F.size(gone) == 0, text).otherwise(F.array_join(kept, "\n"))
-    same = F.xxhash64(F.col(f"docs.`{id_col}`"), text) == F.col("found.mark")
-    return docs.alias("docs").join(found.checkpoint().alias("found"), same, "left").select(
-        *(column.alias(name) for name, column in own.items()),
-        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.size(gone).cast("long").alias("n_dropped"))
+    own_mark = F.xxhash64(F.col(f"docs.`{id_col}`"), text)
+
+    def without(rows: DataFrame, gone: Column) -> DataFrame:
+        own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+        kept = F.filter(lines, lambda _, i: ~F.array_contains(gone, i))
+        own[text_col] = F.when(F.size(gone) == 0, text).otherwise(F.array_join(kept, "\n"))
+        return rows.select(
+            *(column.alias(name) for name, column in own.items()),
+            F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+            F.size(gone).cast("long").alias("n_dropped"))
+
+    # Only texts that may lose lines are shuffled.
+    touched, whole = split_by_keys(docs, own_mark, found, "mark")
+    none = F.array().cast("array<int>")
+    touched = touched.join(found.alias("found"), own_mark == F.col("found.mark"), "left")
+    return without(touched, F.coalesce("found.gone", none)).unionByName(without(whole, none))

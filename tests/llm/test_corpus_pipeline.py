@@ -27,7 +27,7 @@ def test_one_document_of_each_group_stays(spark, texts):
     a, b, c, *_ = texts
     docs = _frame(spark, [(1, a), (1, a), (2, a), (3, a + " end"), (4, b), (None, c), (None, None), (5, None), (6, "")])
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
-    assert left.columns == docs.columns
+    assert left.columns == docs.columns and left.where("mark <> 7 or gone <> 7").isEmpty()
     assert sorted(((r.doc_id or 0, r.text or "") for r in left.collect())) == sorted([(1, a), (4, b), (0, c), (0, ""), (5, ""), (6, "")])
 
 
