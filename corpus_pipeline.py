@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamweave.llm.bitmaps import split_by_keys
 from streamweave.llm.languages import UNKNOWN, identify_languages, learn_languages
 from streamweave.llm.line_templates import drop_repeated_lines
 from streamweave.llm.packing import pack_documents
@@ -33,15 +34,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the least id, of each group of similar ones.
 
-    Rows with the same id and text are one document, of which one row stays. Rows without
-    an id stay.
+    Rows with the same id and text are one document, of which one row stays. Different texts
+    that share an id are documents of their own, and those without an id come last in a group.
     """
-    repeated = stored(docs.where("doc_id is not null").groupBy(F.xxhash64("doc_id", "text").alias("mark")).count().where(
-        "count > 1").select("mark"), "repeated-rows").alias("repeated")
-    rows, same = docs.alias("docs"), F.xxhash64("docs.doc_id", "docs.text") == F.col("repeated.mark")
-    again = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    copies = similar_components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return rows.join(repeated, same, "left_anti").unionByName(again).join(copies, "doc_id", "left_anti").select(docs.columns)
+    mark = F.xxhash64("doc_id", "text")
+    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", mark.alias("mark")).alias("row"), "text")
+    copies = stored(similar_components(rows, "row").where("row.mark <> component_id.mark").select("row.mark").distinct(), "near-copies")
+    repeated = docs.groupBy(mark.alias("mark")).count().where("count > 1").select("mark")
+    touched, others = split_by_keys(docs, mark, copies.unionByName(repeated), "mark")
+    kept = touched.join(copies.alias("copies"), mark == F.col("copies.mark"), "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(others)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
