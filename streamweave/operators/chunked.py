@@ -44,24 +44,36 @@ def running_totals(df: DataFrame, key: str, order: list[str], value: str,
     ).drop("_chunk", "_seq", "_run", "_n0", "_s0")
 
 
-def trailing_window(df: DataFrame, key: str, ts: str, value: str, width_us: int) -> DataFrame:
+def trailing_window(df: DataFrame, key: str, ts: str, value: str, width_us: int,
+                    chunk_us: int = DAY_US) -> DataFrame:
     """Adds `window_count` and `window_amount` over the key's rows in (t - width, t].
 
-    Chunks are `width_us` wide. A row's window reaches back at most one chunk, so
-    each chunk is evaluated over its own rows plus a copy of the previous chunk's
-    rows, and only its own rows are kept: input is copied once, never per pair.
+    A row enters the window at its time and leaves it `width_us` later, so a window is the
+    running total of what entered less what left. Each row is read twice, however many rows
+    its window holds. Totals run inside chunks, and chunk summaries carry them on.
     """
-    base = df.withColumn("_chunk", _chunk(ts, width_us)).withColumn("_us", F.unix_micros(F.col(ts)))
-    own = base.withColumn("_own", F.lit(True))
-    carried = base.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
-    frame = (
-        Window.partitionBy(key, "_chunk").orderBy("_us").rangeBetween(-(width_us - 1), 0)
+    base = df.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_sign", F.lit(1))
+    leaving = base.select(key, (F.col("_us") + width_us).alias("_us"), value, F.lit(-1).alias("_sign"))
+    steps = base.unionByName(leaving, allowMissingColumns=True).withColumn(
+        "_chunk", F.floor(F.col("_us") / F.lit(chunk_us)).cast("long")
+    ).withColumn("_step", F.coalesce(F.col(value).cast("long"), F.lit(0)) * F.col("_sign"))
+    # A range frame takes in all rows of the same instant.
+    inside = Window.partitionBy(key, "_chunk").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+    within = steps.withColumn("_n", F.sum("_sign").over(inside)).withColumn("_s", F.sum("_step").over(inside))
+    totals = steps.groupBy(key, "_chunk").agg(F.sum("_sign").alias("_n"), F.sum("_step").alias("_s"))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(
+        key, "_chunk",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0"),
     )
-    both = own.unionByName(carried)
-    out = both.withColumn("window_count", F.count(F.lit(1)).over(frame)).withColumn(
-        "window_amount", F.sum(F.col(value).cast("long")).over(frame)
+    # NULL keys are a group of their own, as in a window.
+    same = F.col(f"w.{key}").eqNullSafe(F.col(f"p.{key}")) & (F.col("w._chunk") == F.col("p._chunk"))
+    return within.where("_sign = 1").alias("w").join(prefix.alias("p"), same).select(
+        *[F.col(f"w.{c}").alias(c) for c in df.columns],
+        (F.col("_n0") + F.col("_n")).alias("window_count"),
+        (F.col("_s0") + F.col("_s")).alias("window_amount")
     )
-    return out.where(F.col("_own")).drop("_chunk", "_us", "_own")
 
 
 def gap_sessions(df: DataFrame, key: str, ts: str, value: str, gap_us: int,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 from streamweave.operators.chunked import gap_sessions, running_totals, trailing_window
@@ -52,6 +53,13 @@ def test_trailing_window_matches_brute_force(spark):
         assert got[i] == (len(inside), sum(inside))
 
 
+def test_a_trailing_window_reads_no_row_once_per_window(spark, capsys):
+    """Totals that run on from the start are linear; a frame that slides adds up its rows anew for each row."""
+    trailing_window(_frame(spark, _rows()), "key", "ts", "v", 7 * 86_400_000_000).explain()
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", capsys.readouterr().out)
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
 def test_gap_sessions_match_brute_force(spark):
     rows = _rows()
     gap = dt.timedelta(minutes=30)
