@@ -46,6 +46,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, run: int = 0) -> None:
     _write_batches(df.withColumn(RUN, F.lit(run).cast("long")).withColumn(BATCH, F.lit(batch_id).cast("long")), path)
 
 
+def _by_batch(df: DataFrame) -> DataFrame:
+    """Rows of many batches brought together, or each task would write a file to every batch."""
+    return df.hint("rebalance", RUN, BATCH)
+
+
 def _write_batches(df: DataFrame, path: str) -> None:
     """Replace the batches that `df` has rows of; others stay."""
     (
@@ -86,7 +91,7 @@ class AppendStore:
 
     def replace_batches(self, rows: DataFrame) -> None:
         """Write whole batches, told apart by their run and batch id; a folder is needed."""
-        _write_batches(rows.select(*ENRICHED_FIELDS, RUN, BATCH), self.path)
+        _write_batches(_by_batch(rows.select(*ENRICHED_FIELDS, RUN, BATCH)), self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.jdbc_url:
@@ -142,7 +147,7 @@ class KeyedStore:
 
     def replace_batches(self, rows: DataFrame) -> None:
         """Write whole batches, one row per key in each, told apart by their run and batch id; a folder is needed."""
-        _write_batches(rows.select(*KEYED_FIELDS, RUN, BATCH), self.path)
+        _write_batches(_by_batch(rows.select(*KEYED_FIELDS, RUN, BATCH)), self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for every key, its row from the latest run and batch that wrote it."""

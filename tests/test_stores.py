@@ -45,6 +45,16 @@ def test_keyed_upsert_later_batch_wins_and_null_keys_rejected(spark, scratch_dir
     assert store.read(spark).columns == KEYED_FIELDS
 
 
+def test_a_replaced_batch_is_written_by_one_task(spark, scratch_dir):
+    """Else the files would be as many as batches times tasks."""
+    batched = _rows(spark, [_row(f"t{i}") for i in range(240)]).repartition(8)
+    batched = batched.withColumn("run_seq", F.lit(1).cast("long")).withColumn("batch_id", F.expr("int(substr(transaction_id, 2)) % 6").cast("long"))
+    for store in (AppendStore(f"{scratch_dir}/append"), KeyedStore(f"{scratch_dir}/keyed")):
+        store.replace_batches(batched)
+        assert store.read(spark).count() == 240
+        assert len(spark.read.parquet(store.path).inputFiles()) == 6
+
+
 def test_ensure_tables_is_idempotent_and_keeps_rows(spark, scratch_dir):
     append = AppendStore(path=f"{scratch_dir}/a")
     append.load_existing(_rows(spark, [_row("t0")]))
