@@ -6,10 +6,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from streamweave.operators.records import transaction_rows
 from streamweave.plans import enrich
 from streamweave.schemas import ENRICHED_FIELDS
 
-from tests.helpers import bag, message, profile, transaction, write_feed
+from tests.helpers import bag, feed_frame, message, profile, transaction, write_feed
 
 
 def _brute_force_pairs(rows, topic="acct_activity"):
@@ -126,3 +127,8 @@ def test_salted_join_equals_plain_join(spark, data_root):
     salted = enrich.enrich_feed_batch(spark, odd, hot_share=0.01, salts=4)
     assert salted.columns == plain.columns
     assert bag(salted) == bag(plain)
+
+
+def test_a_message_is_parsed_once_however_it_is_filtered(spark, capsys):
+    transaction_rows(feed_frame(spark, [message(transaction("t1", "a"))])).where("profile_uuid is not null").explain()
+    assert capsys.readouterr().out.count("from_json") == 1
