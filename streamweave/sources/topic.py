@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,20 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     return reader.load(source.path).where(F.col("topic") == F.lit(source.topic))
 
 
+def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """What is in the topic now, as a batch table; positions may repeat. An absent folder has no messages."""
+    if source.format == "kafka":
+        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", source.servers).option("subscribe", source.topic)
+        return reader.options(**source.options).load()
+    try:
+        found = spark.read.format(source.format).schema(FEED_SCHEMA).options(**source.options).load(source.path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = spark.createDataFrame([], FEED_SCHEMA)
+    return found.where(F.col("topic") == F.lit(source.topic))
+
+
 def once_in_stream(rows: DataFrame) -> DataFrame:
     """Drop rows of one topic whose position was seen before.
 

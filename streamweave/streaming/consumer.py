@@ -15,10 +15,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from streamweave.functions.payload import TRANSACTION_MARKER, payload_text, routed
 from streamweave.operators.records import enriched, profile_rows, transaction_rows
+from streamweave.operators.sketches import heavy_hitters
 from streamweave.schemas import KEY_FIELD
+from streamweave.session import use_disk_state
 from streamweave.sinks.stores import AppendStore, AuditLog, KeyedStore, ensure_sink_tables, new_run, refresh_sink_tables
-from streamweave.sources.topic import POSITION, TopicSource, once_in_stream, read_topic_stream
+from streamweave.sources.topic import POSITION, TopicSource, once_in_stream, read_topic, read_topic_stream
 from streamweave.streaming.runner import (
     DEFAULT_DEADLINE_S,
     DEFAULT_TRIGGER,
@@ -29,8 +32,10 @@ from streamweave.streaming.runner import (
     with_trigger,
 )
 
-# Over how many state partitions the transactions of one owner spread.
+# Over how many state partitions the transactions of a busy owner spread.
 OWNER_SALTS = 8
+# The share of all transactions above which an owner is busy.
+BUSY_SHARE = 0.005
 
 
 def start_positions_latest(messages: DataFrame, start_time: dt.datetime) -> DataFrame:
@@ -86,24 +91,48 @@ def positioned_stream(spark: SparkSession, source: TopicSource, starts: DataFram
     return joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop("start_offset")
 
 
-def salted(profiles: DataFrame, transactions: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+def busy_owners(spark: SparkSession, source: TopicSource, checkpoint: str, share: float = BUSY_SHARE) -> list[str]:
+    """Owners with more than `share` of the transactions in the topic at a checkpoint's first start.
+
+    There are at most 1/(0.75 * share). Join state is dealt by them, so they are saved and hold
+    for later starts. They affect speed alone: an owner that gets busy later joins as any other.
+    """
+    path = f"{checkpoint}/_busy_owners"
+    saved = spark.read.schema("key string")
+    try:
+        return sorted(r.key for r in saved.json(path).collect())
+    except AnalysisException:
+        text = payload_text("value")
+        owners = read_topic(spark, source).where(routed(text, TRANSACTION_MARKER)).select(
+            F.get_json_object(text, f"$.{TRANSACTION_MARKER}").alias("owner"))
+        heavy_hitters(owners, "owner", share).select("key").coalesce(1).write.mode("overwrite").json(path)
+        return sorted(r.key for r in saved.json(path).collect())
+
+
+def salted(profiles: DataFrame, transactions: DataFrame, salts: int,
+           busy: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Both sides of a stream join with a column `salt` that both must agree on.
 
     Streams get no adaptive splitting, and all rows of a key share one state partition. A
     transaction's salt comes from its position, and profiles, of which an owner has few, are
-    copied to every salt; so one owner's transactions spread over `salts` partitions.
+    copied to every salt; so one owner's transactions spread over `salts` partitions. With a
+    list of `busy` owners, the others' rows have salt 0, and their profiles are kept once.
     """
-    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    return (profiles.withColumn("salt", copies),
-            transactions.withColumn("salt", F.pmod(F.xxhash64(*POSITION[1:]), F.lit(salts)).cast("int")))
+    salt = F.pmod(F.xxhash64(*POSITION[1:]), F.lit(salts)).cast("int")
+    copies = F.sequence(F.lit(0), F.lit(salts - 1))
+    if busy is not None:
+        salt = F.when(F.col("profile_uuid").isin(busy), salt).otherwise(F.lit(0))
+        copies = F.when(F.col("uuid").isin(busy), copies).otherwise(F.array(F.lit(0)))
+    return profiles.withColumn("salt", F.explode(copies)), transactions.withColumn("salt", salt)
 
 
 def enriched_stream(messages: DataFrame, min_amount: int | None = None, salts: int = OWNER_SALTS,
-                    repeats: bool = True) -> DataFrame:
+                    repeats: bool = True, busy: list[str] | None = None) -> DataFrame:
     """The consumer's enrichment over a message stream, optionally only large amounts.
 
     Messages are parsed before repeated positions are dropped, so payloads aren't shuffled.
-    A broker's topic has no repeats; without them, no positions are kept in state.
+    A broker's topic has no repeats; without them, no positions are kept in state. Without a
+    list of `busy` owners every owner is taken for one, which copies all profiles.
     """
     transactions = transaction_rows(messages).where(F.col("profile_uuid").isNotNull())
     if min_amount is not None:
@@ -111,7 +140,14 @@ def enriched_stream(messages: DataFrame, min_amount: int | None = None, salts: i
     profiles = profile_rows(messages).where(F.col("uuid").isNotNull())
     if repeats:
         profiles, transactions = once_in_stream(profiles), once_in_stream(transactions)
-    return enriched(*salted(profiles, transactions, salts), also="salt")
+    return enriched(*salted(profiles, transactions, salts, busy), also="salt")
+
+
+def enriched_topic(spark: SparkSession, source: TopicSource, checkpoint: str, starts: DataFrame | None = None,
+                   min_amount: int | None = None) -> DataFrame:
+    """The enrichment of a topic's stream from given start positions, for the query of this checkpoint."""
+    return enriched_stream(positioned_stream(spark, source, starts), min_amount, repeats=source.format != "kafka",
+                           busy=busy_owners(spark, source, checkpoint))
 
 
 @dataclass
@@ -174,7 +210,8 @@ def consume(
         stores.keyed.ensure(spark)
     if starts is not None:
         starts = resolve_start(spark, checkpoint, starts)
-    enriched_rows = enriched_stream(positioned_stream(spark, source, starts), repeats=source.format != "kafka")
+    enriched_rows = enriched_topic(spark, source, checkpoint, starts)
+    use_disk_state(spark)
     guard_checkpoint(spark, checkpoint, plan_fingerprint(name, enriched_rows))
     stores = replace(stores, run=run_sequence(spark, checkpoint))
     writer = enriched_rows.writeStream.foreachBatch(stores).option("checkpointLocation", checkpoint).queryName(name)
@@ -200,6 +237,7 @@ def stream_to_folder(
 
     A restart with another plan or folder is refused.
     """
+    use_disk_state(spark)
     guard_checkpoint(spark, checkpoint, plan_fingerprint(name, stream, {"path": path, "mode": output_mode}))
     writer = (
         stream.writeStream.format("parquet")

@@ -19,12 +19,12 @@ from streamweave.operators.records import enriched, profile_rows, transaction_ro
 from streamweave.plans import inputs
 from streamweave.plans.curated import current_rows
 from streamweave.schemas import CONTACT_FIELDS, DEFAULT_TOPIC, TRANSACTION_FIELDS, TRANSACTION_TYPES
-from streamweave.session import new_work_dir, use_utc
+from streamweave.session import new_work_dir, use_disk_state, use_utc
 from streamweave.sources.topic import TopicSource, once_in_stream, read_topic_stream
 from streamweave.streaming.consumer import (
     OWNER_SALTS,
-    enriched_stream,
-    positioned_stream,
+    busy_owners,
+    enriched_topic,
     resolve_start,
     salted,
     start_positions,
@@ -68,7 +68,7 @@ def enrich_feed_stream(spark: SparkSession, data_dir: str, work_dir: str | None
                        source: TopicSource | None = None, trigger: str | None = None) -> DataFrame:
     """The consumer as a streaming query: each matched pair emitted once, never retracted."""
     out, ckpt = _work(spark, "enrich_feed_stream", work_dir)
-    stream = enriched_stream(read_topic_stream(spark, source or feed_source(data_dir)))
+    stream = enriched_topic(spark, source or feed_source(data_dir), ckpt)
     stream_to_folder(spark, stream, out, ckpt, "enrich_feed_stream", trigger=trigger)
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -77,7 +77,7 @@ def large_transaction_alerts_stream(spark: SparkSession, data_dir: str, work_dir
                                     source: TopicSource | None = None, min_amount: int = 90_000) -> DataFrame:
     """Alerts for enriched transactions of at least `min_amount`, as soon as both halves arrived."""
     out, ckpt = _work(spark, "large_transaction_alerts", work_dir)
-    stream = enriched_stream(read_topic_stream(spark, source or feed_source(data_dir)), min_amount=min_amount)
+    stream = enriched_topic(spark, source or feed_source(data_dir), ckpt, min_amount=min_amount)
     stream_to_folder(spark, stream, out, ckpt, "large_transaction_alerts_stream")
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -93,7 +93,7 @@ def starting_offsets_latest(spark: SparkSession, data_dir: str, work_dir: str |
     """
     out, ckpt = _work(spark, "starting_offsets_latest", work_dir)
     starts = resolve_start(spark, ckpt, start_positions(inputs.raw_feed(spark, data_dir), position, start_time))
-    stream = enriched_stream(positioned_stream(spark, feed_source(data_dir), starts))
+    stream = enriched_topic(spark, feed_source(data_dir), ckpt, starts)
     stream_to_folder(spark, stream, out, ckpt, "starting_offsets_latest")
     return spark.read.schema(stream.schema).parquet(out)
 
@@ -130,6 +130,7 @@ def _keyed_updates(spark: SparkSession, stream: DataFrame, keys: list[str], out:
             .parquet(out)
         )
 
+    use_disk_state(spark)
     guard_checkpoint(spark, ckpt, plan_fingerprint(name, stream, {"keys": keys}))
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", ckpt).outputMode("update")
     run_bounded(with_trigger(writer.queryName(name), trigger).start(), deadline_s)
@@ -223,10 +224,12 @@ def time_bounded_stream_join(spark: SparkSession, data_dir: str, work_dir: str |
         span = (F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / 1_000_000
         lateness = f"{int(inputs.raw_feed(spark, data_dir).agg(span).first()[0] or 0) + 1} seconds"
     out, ckpt = _work(spark, "time_bounded_stream_join", work_dir)
-    messages = read_topic_stream(spark, source or feed_source(data_dir))
+    source = source or feed_source(data_dir)
+    messages = read_topic_stream(spark, source)
+    busy = busy_owners(spark, source, ckpt)
     profiles = once_in_stream(profile_rows(messages, keep=["timestamp"]).where(F.col("uuid").isNotNull()))
     transactions = once_in_stream(transaction_rows(messages, keep=["timestamp"]).where(F.col("profile_uuid").isNotNull()))
-    profiles, transactions = (side.withWatermark("timestamp", lateness) for side in salted(profiles, transactions, OWNER_SALTS))
+    profiles, transactions = (side.withWatermark("timestamp", lateness) for side in salted(profiles, transactions, OWNER_SALTS, busy))
     p = profiles.alias("p")
     t = transactions.alias("t")
     cond = (
@@ -252,7 +255,7 @@ def bounded_run_deadline(spark: SparkSession, data_dir: str, work_dir: str | Non
     a topic with lulls. Returns the rows it delivered.
     """
     out, ckpt = _work(spark, "bounded_run", work_dir)
-    stream = enriched_stream(read_topic_stream(spark, source or feed_source(data_dir)))
+    stream = enriched_topic(spark, source or feed_source(data_dir), ckpt)
     stream_to_folder(spark, stream, out, ckpt, "bounded_run_deadline", trigger=trigger, deadline_s=deadline_s,
                      stop_when_drained=stop_when_drained)
     return spark.read.schema(stream.schema).parquet(out)

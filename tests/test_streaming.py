@@ -9,12 +9,22 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from streamweave.operators.records import transaction_rows
 from streamweave.plans import enrich
 from streamweave.schemas import ENRICHED_SCHEMA, FEED_SCHEMA
+from streamweave.session import JOB_CONF, STATE_STORE, use_disk_state
 from streamweave.sinks.stores import AppendStore, AuditLog, KeyedStore
-from streamweave.sources.topic import TopicSource, once_in_stream, read_topic_stream, start_option
+from streamweave.sources.topic import TopicSource, once_in_stream, read_topic, read_topic_stream, start_option
 from streamweave.streaming import jobs
-from streamweave.streaming.consumer import OWNER_SALTS, BothStores, consume, enriched_stream, salted, stream_to_folder
+from streamweave.streaming.consumer import (
+    OWNER_SALTS,
+    BothStores,
+    busy_owners,
+    consume,
+    enriched_stream,
+    salted,
+    stream_to_folder,
+)
 from streamweave.streaming.runner import plan_fingerprint
 
 from tests.helpers import T0, bag, feed_frame, message, profile, transaction, write_feed
@@ -86,6 +96,35 @@ def test_a_busy_owner_spreads_over_state_partitions(spark):
     assert left.join(right, (left.uuid == right.profile_uuid) & (left.salt == right.salt)).count() == 400
 
 
+def test_only_busy_owners_are_copied(spark, scratch_dir):
+    rows = [message(transaction(f"t{i}", "busy" if i % 2 else f"o{i}"), offset=i) for i in range(1000)]
+    _land(spark, f"{scratch_dir}/topic", [rows])
+    source, ckpt = TopicSource(path=f"{scratch_dir}/topic/*"), f"{scratch_dir}/ckpt"
+    assert busy_owners(spark, source, ckpt) == ["busy"]
+    transactions = transaction_rows(read_topic(spark, source))
+    profiles = transactions.select(F.col("profile_uuid").alias("uuid")).distinct()
+    left, right = salted(profiles, transactions, OWNER_SALTS, ["busy"])
+    assert left.count() == 500 + OWNER_SALTS
+    assert right.where("profile_uuid = 'busy'").select("salt").distinct().count() == OWNER_SALTS
+    assert left.join(right, (left.uuid == right.profile_uuid) & (left.salt == right.salt)).count() == 1000
+    # State is dealt by the first start's owners, so later messages don't change them.
+    _land(spark, f"{scratch_dir}/topic", [[message(transaction(f"u{i}", "late"), offset=1000 + i) for i in range(1000)]], start=1)
+    assert busy_owners(spark, source, ckpt) == ["busy"]
+    assert busy_owners(spark, TopicSource(path=f"{scratch_dir}/none/*"), f"{scratch_dir}/other") == []
+
+
+def test_state_is_on_disk_unless_the_session_names_a_store(spark):
+    session = spark.newSession()
+    use_disk_state(session)
+    assert session.conf.get(STATE_STORE) == JOB_CONF[STATE_STORE]
+    session.conf.set(STATE_STORE, "another")
+    use_disk_state(session)
+    assert session.conf.get(STATE_STORE) == "another"
+    session.conf.unset(STATE_STORE)
+    use_disk_state(session)
+    assert session.conf.get(STATE_STORE) == JOB_CONF[STATE_STORE]
+
+
 def test_no_payload_is_shuffled(spark, scratch_dir, capsys):
     feed_frame(spark, BATCHES[0]).write.parquet(f"{scratch_dir}/topic")
     enriched_stream(read_topic_stream(spark, TopicSource(path=f"{scratch_dir}/topic"))).explain()
