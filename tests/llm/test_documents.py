@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from streamweave.llm import repeated_passages
+from streamweave.llm import repeated_passages, similar_texts
 from streamweave.llm.languages import identify_languages, learn_languages
 from streamweave.llm.line_templates import drop_repeated_lines
 from streamweave.llm.packing import first_fit, pack_documents
@@ -67,6 +67,15 @@ def test_similar_texts_link_as_in_brute_force(docs, texts):
     assert similar_components(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("known", ["none", "all"])
+def test_links_do_not_depend_on_which_elements_are_taken_for_common(docs, known, monkeypatch):
+    before = sorted(map(tuple, similar_components(docs).collect()))
+    items = np.zeros(0, np.uint64) if known == "none" else np.unique(np.concatenate(
+        [found for _, _, found, _ in similar_texts._sets(docs.select("text").toArrow().column("text").combine_chunks(), 5)]))
+    monkeypatch.setattr(similar_texts, "common_elements", lambda *_: items)
+    assert sorted(map(tuple, similar_components(docs).collect())) == before
+
+
 @pytest.mark.parametrize("crowd", [512, 2])
 def test_repeats_are_those_of_brute_force(docs, texts, crowd, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SORTED_SECTIONS", crowd)
