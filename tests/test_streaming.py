@@ -125,6 +125,14 @@ def test_state_is_on_disk_unless_the_session_names_a_store(spark):
     assert session.conf.get(STATE_STORE) == JOB_CONF[STATE_STORE]
 
 
+def test_a_join_keeps_both_sides_in_one_store(spark, scratch_dir):
+    _land(spark, f"{scratch_dir}/topic", BATCHES[:1])
+    stream = enriched_stream(read_topic_stream(spark, TopicSource(path=f"{scratch_dir}/topic/*")))
+    query = stream_to_folder(spark, stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", "one_store")
+    steps = query.lastProgress["stateOperators"]
+    assert [s["numStateStoreInstances"] for s in steps] == [s["numShufflePartitions"] for s in steps] == [8] * 3
+
+
 def test_no_payload_is_shuffled(spark, scratch_dir, capsys):
     feed_frame(spark, BATCHES[0]).write.parquet(f"{scratch_dir}/topic")
     enriched_stream(read_topic_stream(spark, TopicSource(path=f"{scratch_dir}/topic"))).explain()
