@@ -29,7 +29,7 @@ from streamweave.streaming.runner import (
     plan_fingerprint,
     run_bounded,
     run_sequence,
-    with_trigger,
+    start,
 )
 
 # Over how many state partitions the transactions of a busy owner spread.
@@ -216,7 +216,7 @@ def consume(
     stores = replace(stores, run=run_sequence(spark, checkpoint))
     writer = enriched_rows.writeStream.foreachBatch(stores).option("checkpointLocation", checkpoint).queryName(name)
     try:
-        return run_bounded(with_trigger(writer, trigger).outputMode("append").start(), deadline_s if trigger else None)
+        return run_bounded(start(spark, writer.outputMode("append"), trigger), deadline_s if trigger else None)
     finally:
         if namespace:
             refresh_sink_tables(spark, namespace)
@@ -246,4 +246,4 @@ def stream_to_folder(
         .outputMode(output_mode)
         .queryName(name)
     )
-    return run_bounded(with_trigger(writer, trigger).start(), deadline_s, stop_when_drained)
+    return run_bounded(start(spark, writer, trigger), deadline_s, stop_when_drained)

@@ -36,7 +36,7 @@ from streamweave.streaming.runner import (
     guard_checkpoint,
     plan_fingerprint,
     run_bounded,
-    with_trigger,
+    start,
 )
 
 
@@ -133,7 +133,7 @@ def _keyed_updates(spark: SparkSession, stream: DataFrame, keys: list[str], out:
     use_disk_state(spark)
     guard_checkpoint(spark, ckpt, plan_fingerprint(name, stream, {"keys": keys}))
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", ckpt).outputMode("update")
-    run_bounded(with_trigger(writer.queryName(name), trigger).start(), deadline_s)
+    run_bounded(start(spark, writer.queryName(name), trigger), deadline_s)
     schema = StructType(stream.schema.fields + [StructField("batch_id", LongType())])
     stored = spark.read.schema(schema).parquet(out)
     values = [c for c in stream.columns if c not in keys]

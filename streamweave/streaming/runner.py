@@ -19,6 +19,8 @@ from streamweave.sinks.stores import new_run
 DEFAULT_TRIGGER = "1 minute"
 # Wall-clock budget of one bounded run, in seconds.
 DEFAULT_DEADLINE_S = 300.0
+# State partitions for each core of the cluster at a query's first start.
+PARTITIONS_PER_CORE = 3
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
@@ -28,6 +30,21 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def start(spark: SparkSession, writer: DataStreamWriter, trigger: str | None) -> StreamingQuery:
+    """Start a query with at most a few state partitions per core.
+
+    Every micro-batch opens and saves each partition of each stateful step, however few rows
+    it has. A checkpoint keeps the number of its first start; the session keeps its own.
+    """
+    conf, key = spark.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, min(int(before), PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        return with_trigger(writer, trigger).start()
+    finally:
+        conf.set(key, before)
+
+
 def run_bounded(query: StreamingQuery, deadline_s: float | None = DEFAULT_DEADLINE_S,
                 stop_when_drained: bool = True, poll_s: float = 0.5) -> StreamingQuery:
     """Wait for the query until it ends, the deadline passes or (optionally) its input is drained.

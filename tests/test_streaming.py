@@ -25,7 +25,7 @@ from streamweave.streaming.consumer import (
     salted,
     stream_to_folder,
 )
-from streamweave.streaming.runner import plan_fingerprint
+from streamweave.streaming.runner import PARTITIONS_PER_CORE, plan_fingerprint
 
 from tests.helpers import T0, bag, feed_frame, message, profile, transaction, write_feed
 
@@ -133,6 +133,18 @@ def test_a_join_keeps_both_sides_in_one_store(spark, scratch_dir):
     assert [s["numStateStoreInstances"] for s in steps] == [s["numShufflePartitions"] for s in steps] == [8] * 3
 
 
+def test_state_partitions_are_bounded_by_the_cores(spark, scratch_dir):
+    session = spark.newSession()
+    use_disk_state(session)
+    session.conf.set("spark.sql.shuffle.partitions", 1000)
+    _land(session, f"{scratch_dir}/topic", BATCHES[:1])
+    stream = once_in_stream(read_topic_stream(session, TopicSource(path=f"{scratch_dir}/topic/*")))
+    query = stream_to_folder(session, stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", "few_partitions")
+    most = PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert [s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]] == [most]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1000"
+
+
 def test_no_payload_is_shuffled(spark, scratch_dir, capsys):
     feed_frame(spark, BATCHES[0]).write.parquet(f"{scratch_dir}/topic")
     enriched_stream(read_topic_stream(spark, TopicSource(path=f"{scratch_dir}/topic"))).explain()
