@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamweave.functions.payload import TRANSACTION_MARKER, payload_text, routed
-from streamweave.operators.records import enriched, profile_rows, transaction_rows
+from streamweave.operators.records import enriched, identified_profiles, transaction_rows
 from streamweave.operators.sketches import heavy_hitters
 from streamweave.schemas import KEY_FIELD
 from streamweave.session import use_disk_state
@@ -137,7 +137,7 @@ def enriched_stream(messages: DataFrame, min_amount: int | None = None, salts: i
     transactions = transaction_rows(messages).where(F.col("profile_uuid").isNotNull())
     if min_amount is not None:
         transactions = transactions.where(F.col("amount") >= F.lit(min_amount))
-    profiles = profile_rows(messages).where(F.col("uuid").isNotNull())
+    profiles = identified_profiles(messages)
     if repeats:
         profiles, transactions = once_in_stream(profiles), once_in_stream(transactions)
     return enriched(*salted(profiles, transactions, salts, busy), also="salt")

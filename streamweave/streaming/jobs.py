@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from streamweave.functions.payload import normalized_type
 from streamweave.operators.latest import latest_per_key
-from streamweave.operators.records import enriched, profile_rows, transaction_rows
+from streamweave.operators.records import enriched, identified_profiles, transaction_rows
 from streamweave.plans import inputs
 from streamweave.plans.curated import current_rows
 from streamweave.schemas import CONTACT_FIELDS, DEFAULT_TOPIC, TRANSACTION_FIELDS, TRANSACTION_TYPES
@@ -227,7 +227,7 @@ def time_bounded_stream_join(spark: SparkSession, data_dir: str, work_dir: str |
     source = source or feed_source(data_dir)
     messages = read_topic_stream(spark, source)
     busy = busy_owners(spark, source, ckpt)
-    profiles = once_in_stream(profile_rows(messages, keep=["timestamp"]).where(F.col("uuid").isNotNull()))
+    profiles = once_in_stream(identified_profiles(messages, keep=["timestamp"]))
     transactions = once_in_stream(transaction_rows(messages, keep=["timestamp"]).where(F.col("profile_uuid").isNotNull()))
     profiles, transactions = (side.withWatermark("timestamp", lateness) for side in salted(profiles, transactions, OWNER_SALTS, busy))
     p = profiles.alias("p")

@@ -5,9 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from streamweave.functions.payload import message_kind, parse_transaction, payload_text
-from streamweave.operators.records import profile_rows, transaction_rows
+from streamweave.operators.records import identified_profiles, profile_rows, transaction_rows
 
-from tests.helpers import feed_frame, message
+from tests.helpers import bag, feed_frame, message
 
 ROUTING = [
     ('{"uuid":"p1","full_name":"A"}', True, False, "profile"),
@@ -70,3 +70,16 @@ def test_profile_non_string_values_kept_as_json_text(spark):
     feed = feed_frame(spark, [message('{"uuid":"p","full_name":7,"email":{"a":[1,2]},"phone":null}')])
     row = profile_rows(feed).first()
     assert (row.uuid, row.full_name, row.email, row.phone, row.address) == ("p", "7", '{"a":[1,2]}', None, None)
+
+
+def test_only_texts_that_can_hold_an_id_are_parsed_as_profiles(spark, capsys):
+    # Made-up texts: plain, escaped and single-quoted names, and transactions.
+    texts = ['{"uuid": "a"}', '{"\\u0075uid": "b", "note": "uuid"}', "{'uuid': 'c'}", '{ "uuid" : null}', '{"profile_uuid": "d"}',
+             '{"profile_uuid": "e", "uuid": "f"}', '{"note": "uuid"}', '"uuid"', '{"uuid": "g"} x', None]
+    feed = feed_frame(spark, [message(text, offset=i) for i, text in enumerate(texts)])
+    found = identified_profiles(feed)
+    assert bag(found) == bag(profile_rows(feed).where("uuid is not null"))
+    assert {"a", "b", "f"} <= {r.uuid for r in found.collect()}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Contains" in plan and '"uuid"' in plan
