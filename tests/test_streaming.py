@@ -113,6 +113,15 @@ def test_only_busy_owners_are_copied(spark, scratch_dir):
     assert busy_owners(spark, TopicSource(path=f"{scratch_dir}/none/*"), f"{scratch_dir}/other") == []
 
 
+def test_stores_of_a_stream_do_not_share_their_write_memory(spark):
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE)
+    use_disk_state(session)
+    rocksdb = "spark.sql.streaming.stateStore.rocksdb"
+    assert session.conf.get(f"{rocksdb}.boundedMemoryUsage") == "false"
+    assert int(session.conf.get(f"{rocksdb}.writeBufferSizeMB")) * int(session.conf.get(f"{rocksdb}.maxWriteBufferNumber")) <= 32
+
+
 def test_state_is_on_disk_unless_the_session_names_a_store(spark):
     session = spark.newSession()
     use_disk_state(session)
