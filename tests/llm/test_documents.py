@@ -90,6 +90,7 @@ def test_repeats_are_those_of_brute_force(docs, texts, crowd, monkeypatch):
                 gone[s : s + 400] = True
         kept = np.frombuffer(b, np.uint8)[~gone].tobytes()
         assert (got[i].n_bytes, got[i].n_removed, got[i].kept_sha256) == (len(b), gone.sum(), hashlib.sha256(kept).hexdigest())
+        assert got[i].kept_text == kept.decode("utf-8", "ignore")
         assert got[i].n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
