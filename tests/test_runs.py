@@ -1,12 +1,13 @@
 """Runs that follow each other, feeds in several files, late halves, and strict payload rules."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from streamweave.functions.payload import message_kind, parse_transaction
-from streamweave.operators.components import components
+from streamweave.operators.components import components, edge_components
 from streamweave.plans import feed, pipeline
 from streamweave.sinks.stores import AppendStore, AuditLog, KeyedStore
 from streamweave.sources.topic import TopicSource
@@ -79,6 +80,22 @@ def test_a_long_chain_is_one_component(spark):
     assert {(r.label, r["count"]) for r in components(nodes, links).groupBy("label").count().collect()} == {("n000", 201)}
 
 
+def test_components_of_a_small_graph_leave_few_files(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    known = set(folder.rglob("part-*"))
+    edges = spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert {tuple(r) for r in edge_components(edges).collect()} == {(i, 0) for i in range(51)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(set(folder.rglob("part-*")) - known) < 200
+
+
 def test_tables_show_the_rows_of_every_run(spark, data_root, scratch_dir):
     counts = []
     for run in (3, 4):
