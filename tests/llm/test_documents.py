@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ from streamweave.llm.repeated_passages import remove_repeats
 from streamweave.llm.similar_texts import similar_components
 from streamweave.llm.source_mix import mix_sources
 from streamweave.llm.suffixes import suffix_order
+from streamweave.session import BATCH_BYTES
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, mark string"
 
@@ -76,6 +78,26 @@ def test_links_do_not_depend_on_which_elements_are_taken_for_common(docs, known,
     assert sorted(map(tuple, similar_components(docs).collect())) == before
 
 
+def test_long_texts_reach_python_in_batches_of_a_few_megabytes(spark, docs):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.unset(BATCH_BYTES)
+    try:
+        similar_components(docs.limit(3)).count()
+        long = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+        assert max(r.n for r in long.mapInArrow(sizes, "n long").collect()) < 6 << 20
+        spark.conf.set(BATCH_BYTES, "12345")
+        similar_components(docs.limit(3)).count()
+        assert spark.conf.get(BATCH_BYTES) == "12345"
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+        if before:
+            spark.conf.set(BATCH_BYTES, before)
+
+
 @pytest.mark.parametrize("crowd", [512, 2])
 def test_repeats_are_those_of_brute_force(docs, texts, crowd, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SORTED_SECTIONS", crowd)
