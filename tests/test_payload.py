@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from streamweave.functions.payload import message_kind, parse_transaction, payload_text
 from streamweave.operators.records import identified_profiles, profile_rows, transaction_rows
+from streamweave.plans import feed as feed_plans
 
-from tests.helpers import bag, feed_frame, message
+from tests.helpers import bag, feed_frame, message, profile, transaction, write_feed
 
 ROUTING = [
     ('{"uuid":"p1","full_name":"A"}', True, False, "profile"),
@@ -83,3 +84,32 @@ def test_only_texts_that_can_hold_an_id_are_parsed_as_profiles(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert "Contains" in plan and '"uuid"' in plan
+
+
+def test_field_states_are_counted_from_texts_parsed_once(spark, scratch_dir, capsys):
+    # Made-up messages: sound, null, mistyped and absent fields, a name that comes twice, single quotes, other kinds.
+    values = [
+        profile("a"), profile(None, email=5, phone={"x": None}), {"uuid": "b", "Email": "e"},
+        '{"uuid": null, "uuid": 7, "email": null}', "{'uuid': null, 'email': 1}",
+        transaction("t", "a"), transaction(None, 3, amount=None, date=None, kind=["credit"]),
+        transaction("t", "a", amount="5", date="soon"), transaction("t", "a", amount=3_000_000_000, date=1_700_000_000),
+        '{"profile_uuid": "a", "amount": 1.5, "amount": 2.5}', '{"profile_uuid": "a"} x', '{"note": "uuid"}', '["uuid"]', "", None,
+    ]
+    rows = [message(value, offset=i) for i, value in enumerate(values)]
+    rows += [rows[1], rows[6], message(profile("c"), offset=99, topic="another")]
+    found = feed_plans.field_type_violations(spark, write_feed(spark, rows, scratch_dir))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson(") == plan.count("from_json(") == 1
+    assert {(r.kind, r.field): (r.messages, r.missing, r.null_value, r.wrong_type) for r in found.collect()} == {
+        ("profile", "uuid"): (5, 0, 1, 0),
+        ("profile", "full_name"): (5, 3, 0, 0),
+        ("profile", "email"): (5, 1, 0, 1),
+        ("profile", "phone"): (5, 3, 0, 1),
+        ("profile", "address"): (5, 3, 0, 0),
+        ("transaction", "transaction_id"): (5, 1, 1, 0),
+        ("transaction", "profile_uuid"): (5, 0, 0, 1),
+        ("transaction", "amount"): (5, 0, 1, 2),
+        ("transaction", "transaction_date"): (5, 1, 1, 1),
+        ("transaction", "transaction_type"): (5, 1, 0, 1),
+    }
