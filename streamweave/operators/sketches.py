@@ -53,8 +53,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
         lambda it: _misra_gries(it, capacity), "key string, count long, rows long"
     )
     merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    total = merged.where(F.col("key").isNull()).select(F.sum("rows")).scalar()
-    counters = merged.where(F.col("key").isNotNull()).select("key", "count")
+    # A key has a count and no rows, the total has rows and no count. Told apart by these sums, not
+    # by the key, both need the same shuffle, which Spark then runs once, and so is the pass over the input.
+    total = merged.where(F.col("count") == 0).select(F.sum("rows")).scalar()
+    counters = merged.where(F.col("rows") == 0)
     # The threshold sits between share/2 and share, so every key above `share`
     # passes and, with the undershoot bound, none below share/2 does.
     threshold = total * F.lit(share * 0.75)

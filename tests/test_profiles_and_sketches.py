@@ -48,6 +48,21 @@ def test_heavy_hitters_bounds(spark):
     assert all(k in ("hot", "warm") for k in got)
 
 
+def test_heavy_hitters_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        read.add(1)
+        return key
+
+    keys = [None] * 50 + ["hot"] * 40 + [str(i) for i in range(60)]
+    df = spark.createDataFrame([(k,) for k in keys], "key string").select(counted("key").alias("key"))
+    assert [tuple(r) for r in heavy_hitters(df, "key", 0.1).collect()] == [("hot", 40.0)]
+    assert read.value == len(keys)
+    assert heavy_hitters(df.where("key is null"), "key", 0.1).count() == 0
+
+
 def test_with_index_is_contiguous(spark):
     df = spark.range(0, 1000, numPartitions=7)
     got = sorted(r["index"] for r in with_index(df).collect())
