field_type_violations: read field names once to classify a message

Symptom: Telling a message's kind parsed its JSON up to three times for the names of its fields.
Evidence: The generated code called the reader of field names in three branches, as the first branches, for empty and damaged text, didn't need it and Spark shares only what every branch needs.
Fix: One condition covers all invalid text, so every branch needs the names and they are read once. Other jobs that classify messages gain from it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2333 -> 448 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 204 -> 32 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 11912 -> 1705 s, shuffle 0.85 -> 0.65 GB, spill 0.61 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 291 -> 45 s, peak JVM execution memory of a task 1644 -> 705 MB; with hot keys, at 1 GB of input CPU 2385 -> 488 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 215 -> 36 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -83,10 +83,10 @@ def message_kind(text: Column) -> Column:
     else 'other'. A field counts even when its value is JSON null.
     """
     keys = top_level_keys(text)
+    # One condition for all that is invalid: every branch then asks for the names, and Spark reads them once.
+    usable = (text != F.lit("")) & F.is_valid_utf8(text) & keys.isNotNull() & is_single_value(text)
     return (
-        F.when(text.isNull() | (text == F.lit("")), F.lit(KIND_INVALID))
-        .when(~F.is_valid_utf8(text), F.lit(KIND_INVALID))
-        .when(keys.isNull() | ~F.coalesce(is_single_value(text), F.lit(False)), F.lit(KIND_INVALID))
+        F.when(~F.coalesce(usable, F.lit(False)), F.lit(KIND_INVALID))
         .when(F.array_contains(keys, TRANSACTION_MARKER), F.lit(KIND_TRANSACTION))
         .when(F.array_contains(keys, PROFILE_MARKER), F.lit(KIND_PROFILE))
         .otherwise(F.lit(KIND_OTHER))

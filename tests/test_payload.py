@@ -46,6 +46,13 @@ def test_invalid_utf8_is_invalid_kind_and_never_fails(spark):
     assert profile_rows(feed).count() == 1
 
 
+def test_field_names_are_read_once_to_classify_a_message(spark, capsys):
+    feed = feed_frame(spark, [message('{"uuid":"p1"}')])
+    feed.select(message_kind(payload_text("value")).alias("kind")).explain("codegen")
+    code = [line for line in capsys.readouterr().out.splitlines() if line.startswith("/*")]
+    assert sum("jsonObjectKeys(" in line for line in code) == 1
+
+
 PARSES = [
     ('{"amount":5,"transaction_date":"2024-03-01 10:20:30"}', 5, dt.datetime(2024, 3, 1, 10, 20, 30)),
     ('{"amount":5,"transaction_date":"2024-03-01 10:20:30.123456"}', 5, dt.datetime(2024, 3, 1, 10, 20, 30, 123456)),
